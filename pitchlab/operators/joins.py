@@ -1,0 +1,21 @@
+"""Join helpers that keep broadcasts to tables of a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Largest table broadcast to every task; a bigger one is joined by shuffle instead, where
+# adaptive execution splits skewed partitions.
+MAX_BROADCAST_ROWS = 2_000_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
+
+    Counting runs a small job over an already reduced table (a lookup or a per-group
+    aggregate), which proves the size bound before any executor is asked to hold it.
+    """
+    if df.count() <= max_rows:
+        return F.broadcast(df)
+    return df

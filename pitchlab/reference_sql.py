@@ -1,0 +1,11 @@
+"""DuckDB statements that state independently what several jobs return.
+
+Each statement reads the tables as views under their own names; tests run them next to the
+Spark jobs and compare the results.
+"""
+
+from __future__ import annotations
+
+
+def statements() -> dict[str, str]:
+    return {}
