@@ -41,8 +41,26 @@ from pitchlab.functions.pitch import (
 PITCHER = ["team", "Pitcher"]
 GAME = ["team", "Pitcher", "game_date", "opponent"]
 
-call, korbb, result = F.col("PitchCall"), F.col("KorBB"), F.col("PlayResult")
-outs_on_play, hit_kind = F.col("OutsOnPlay"), F.col("TaggedHitType")
+
+
+def call() -> Column:
+    return F.col("PitchCall")
+
+
+def korbb() -> Column:
+    return F.col("KorBB")
+
+
+def result() -> Column:
+    return F.col("PlayResult")
+
+
+def outs_on_play() -> Column:
+    return F.col("OutsOnPlay")
+
+
+def hit_kind() -> Column:
+    return F.col("TaggedHitType")
 
 
 def with_flags(rows: DataFrame) -> DataFrame:
@@ -74,71 +92,71 @@ def pitches() -> Column:
 def season_pa() -> Column:
     # The season line looks for hit batters in KorBB under this spelling, which the feed
     # never uses, so hit batters do not count as plate appearances here.
-    return count_if(is_in(call, ["InPlay"]) | is_in(korbb, ["Strikeout", "Walk", "HitbyPitch"]))
+    return count_if(is_in(call(), ["InPlay"]) | is_in(korbb(), ["Strikeout", "Walk", "HitbyPitch"]))
 
 
 def season_ab() -> Column:
     return count_if(
-        (is_in(call, ["InPlay"]) | is_in(korbb, ["Strikeout"]))
-        & not_in(korbb, ["Walk", "HitbyPitch"])
-        & not_in(result, ["Sacrifice"])
+        (is_in(call(), ["InPlay"]) | is_in(korbb(), ["Strikeout"]))
+        & not_in(korbb(), ["Walk", "HitbyPitch"])
+        & not_in(result(), ["Sacrifice"])
     )
 
 
 def game_pa() -> Column:
-    return count_if(is_in(call, ["InPlay", "HitByPitch"]) | is_in(korbb, ["Strikeout", "Walk"]))
+    return count_if(is_in(call(), ["InPlay", "HitByPitch"]) | is_in(korbb(), ["Strikeout", "Walk"]))
 
 
 def game_ab() -> Column:
     return count_if(
-        (is_in(call, ["InPlay"]) | is_in(korbb, ["Strikeout"]))
-        & not_in(call, ["HitByPitch"])
-        & not_in(korbb, ["Walk"])
-        & not_in(result, ["Sacrifice"])
+        (is_in(call(), ["InPlay"]) | is_in(korbb(), ["Strikeout"]))
+        & not_in(call(), ["HitByPitch"])
+        & not_in(korbb(), ["Walk"])
+        & not_in(result(), ["Sacrifice"])
     )
 
 
 def season_outs() -> Column:
     """Rows with one out on the play or a strikeout; null if any row's test is null."""
-    return strict_count((outs_on_play == 1) | (korbb == "Strikeout"))
+    return strict_count((outs_on_play() == 1) | (korbb() == "Strikeout"))
 
 
 def game_outs() -> Column:
     """As :func:`season_outs`, but a double play also records an out."""
-    return strict_count((outs_on_play == 1) | (outs_on_play == 2) | (korbb == "Strikeout"))
+    return strict_count((outs_on_play() == 1) | (outs_on_play() == 2) | (korbb() == "Strikeout"))
 
 
 def corrected_outs() -> Column:
     """Every out recorded on the play plus strikeouts."""
-    return (zsum(outs_on_play) + count_if(korbb == "Strikeout")).cast("bigint")
+    return (zsum(outs_on_play()) + count_if(korbb() == "Strikeout")).cast("bigint")
 
 
 def earned_runs() -> Column:
     """Runs on plays with a known result other than an error; 0 when none."""
-    return zsum(F.when(result != "Error", F.col("RunsScored")))
+    return zsum(F.when(result() != "Error", F.col("RunsScored")))
 
 
 def hits() -> Column:
-    return count_if(is_in(result, HIT_RESULTS))
+    return count_if(is_in(result(), HIT_RESULTS))
 
 
 def counting_measures() -> dict[str, Column]:
     """Counting measures shared by the season and game lines (strict where the line is)."""
     return {
         "hits": hits(),
-        "singles": strict_count(result == "Single"),
-        "doubles": strict_count(result == "Double"),
-        "triples": strict_count(result == "Triple"),
-        "home_runs": strict_count(result == "HomeRun"),
-        "strikeouts": strict_count(korbb == "Strikeout"),
-        "walks": strict_count(korbb == "Walk"),
-        "hit_by_pitch": strict_count(call == "HitByPitch"),
+        "singles": strict_count(result() == "Single"),
+        "doubles": strict_count(result() == "Double"),
+        "triples": strict_count(result() == "Triple"),
+        "home_runs": strict_count(result() == "HomeRun"),
+        "strikeouts": strict_count(korbb() == "Strikeout"),
+        "walks": strict_count(korbb() == "Walk"),
+        "hit_by_pitch": strict_count(call() == "HitByPitch"),
         "strikes": count_if(is_strike()),
-        "whiffs": strict_count(call == "StrikeSwinging"),
+        "whiffs": strict_count(call() == "StrikeSwinging"),
         "swings": count_if(is_swing()),
-        "ground_balls": strict_count(hit_kind == "GroundBall"),
-        "fly_balls": strict_count(hit_kind == "FlyBall"),
-        "balls_in_play": count_if(is_in(hit_kind, BALL_IN_PLAY_TYPES)),
+        "ground_balls": strict_count(hit_kind() == "GroundBall"),
+        "fly_balls": strict_count(hit_kind() == "FlyBall"),
+        "balls_in_play": count_if(is_in(hit_kind(), BALL_IN_PLAY_TYPES)),
     }
 
 
@@ -356,7 +374,7 @@ def _corrected_aggregate(rows: DataFrame, by: list[str]) -> DataFrame:
         earned_runs().alias("earned_runs"),
         count_if(swing).alias("swings"),
         count_if(is_strike()).alias("strikes"),
-        strict_count(korbb == "Walk").alias("walks"),
+        strict_count(korbb() == "Walk").alias("walks"),
         count_if(zone.isNotNull()).alias("located"),
         count_if(zone).alias("located_in"),
         count_if(~zone).alias("located_out"),
@@ -426,8 +444,8 @@ def cumulative_season_line(rows: DataFrame, by: list[str] = PITCHER) -> DataFram
     """
     daily = rows.groupBy(*by, "game_date").agg(
         pitches().alias("p"),
-        count_if(korbb == "Strikeout").alias("k"),
-        count_if((outs_on_play == 1) | (korbb == "Strikeout")).alias("o"),
+        count_if(korbb() == "Strikeout").alias("k"),
+        count_if((outs_on_play() == 1) | (korbb() == "Strikeout")).alias("o"),
         earned_runs().alias("r"),
     )
     to_date = Window.partitionBy(*by).orderBy("game_date").rowsBetween(
@@ -453,7 +471,7 @@ def strikeout_leaders(rows: DataFrame, k: int = 10, by: list[str] = PITCHER) ->
     task.
     """
     totals = rows.groupBy(*by).agg(
-        count_if(korbb == "Strikeout").alias("strikeouts"), pitches().alias("pitches")
+        count_if(korbb() == "Strikeout").alias("strikeouts"), pitches().alias("pitches")
     )
     histogram = totals.groupBy("strikeouts").agg(F.count(F.lit(1)).alias("_n"))
     higher = Window.orderBy(F.col("strikeouts").desc()).rowsBetween(
@@ -497,8 +515,8 @@ def roster_attributed_lines(rows: DataFrame, pitchers: DataFrame) -> DataFrame:
     matched = known.join(stints, cond, "left")
     return matched.groupBy("PitcherId", "roster_team").agg(
         pitches().alias("pitches"),
-        count_if(korbb == "Strikeout").alias("strikeouts"),
-        count_if(korbb == "Walk").alias("walks"),
+        count_if(korbb() == "Strikeout").alias("strikeouts"),
+        count_if(korbb() == "Walk").alias("walks"),
         hits().alias("hits"),
         F.array_sort(F.collect_set("Pitcher")).alias("names"),
     )

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.operators import arsenal, charts, density, feed, pitch_log, selection, stats
+from pitchlab.operators import arsenal, charts, density, feed, selection, stats
+from pitchlab.operators import pitch_log as log_ops
 from pitchlab.operators.prepare import (
     prepare_pitches,
     report_rows,
@@ -229,19 +230,19 @@ def league_density_coarse(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- pitch log -------------------------------------------------------------------------------
 
 def pitch_numbering(spark: SparkSession, table_dir: str) -> DataFrame:
-    return pitch_log.pitch_numbering(_rows(spark, table_dir))
+    return log_ops.pitch_numbering(_rows(spark, table_dir))
 
 
-def pitch_log_rounded(spark: SparkSession, table_dir: str) -> DataFrame:
-    return pitch_log.pitch_log(_rows(spark, table_dir))
+def pitch_log(spark: SparkSession, table_dir: str) -> DataFrame:
+    return log_ops.pitch_log(_rows(spark, table_dir))
 
 
 def pitch_log_unrounded(spark: SparkSession, table_dir: str) -> DataFrame:
-    return pitch_log.pitch_log(_rows(spark, table_dir), digits=None)
+    return log_ops.pitch_log(_rows(spark, table_dir), digits=None)
 
 
 def pitcher_appearances(spark: SparkSession, table_dir: str) -> DataFrame:
-    return pitch_log.pitcher_appearances(_rows(spark, table_dir))
+    return log_ops.pitcher_appearances(_rows(spark, table_dir))
 
 
 # --- pitching lines --------------------------------------------------------------------------
