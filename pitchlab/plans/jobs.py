@@ -363,3 +363,42 @@ def pitcher_name_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def pitch_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
     return feed.pitch_quarantine(tables.pitch_feed(spark, table_dir))
+
+
+# --- learned views ---------------------------------------------------------------------------
+
+def pitch_type_classifier(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Trains on the feed's labelled rows, saves the model under the shared folder and
+    labels held-out and untyped rows."""
+    from pitchlab.operators import models
+    from pitchlab.session import work_dir
+
+    return models.pitch_type_classifier(tables.pitch_feed(spark, table_dir),
+                                        work_dir(spark, "pitch-type-model"))
+
+
+def whiff_probability_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    from pitchlab.operators import models
+    from pitchlab.session import work_dir
+
+    return models.whiff_probability_model(_rows(spark, table_dir), work_dir(spark, "whiff-model"))
+
+
+def pitch_shape_clusters(spark: SparkSession, table_dir: str) -> DataFrame:
+    from pitchlab.operators import models
+
+    return models.pitch_shape_clusters(_rows(spark, table_dir))
+
+
+# --- dashboard ---------------------------------------------------------------------------------
+
+def single_pitcher_report(spark: SparkSession, table_dir: str) -> DataFrame:
+    from pitchlab.plans import dashboard
+
+    return dashboard.single_pitcher_report(spark, table_dir)
+
+
+def dashboard_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
+    from pitchlab.plans import dashboard
+
+    return dashboard.refresh_summary(spark, table_dir)
