@@ -32,6 +32,8 @@ def _norm(v):
         return v.to_pydatetime()
     if isinstance(v, dt.datetime) and v.tzinfo is not None:
         return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    if isinstance(v, dt.date) and not isinstance(v, dt.datetime):
+        return v.isoformat()
     if isinstance(v, np.ndarray):
         return tuple(v.tolist())
     if isinstance(v, list):
@@ -74,16 +76,57 @@ def _same(a, b, rel: float, abs_tol: float) -> bool:
     return a == b
 
 
+def _prepare(df: pd.DataFrame, cols: list[str]) -> pd.DataFrame:
+    out = pd.DataFrame(index=range(len(df)))
+    for c in cols:
+        v = df[c].reset_index(drop=True)
+        if isinstance(v.dtype, pd.DatetimeTZDtype):
+            v = v.dt.tz_convert("UTC").dt.tz_localize(None)
+        if v.dtype == object:
+            v = v.map(_norm)
+            if v.map(lambda e: e is None or isinstance(e, (int, float, bool))).all():
+                v = v.map(lambda e: np.nan if e is None else float(e)).astype("float64")
+            else:
+                v = v.map(lambda e: None if e is None else (str(e) if not isinstance(e, str) else e))
+        elif v.dtype == bool or str(v.dtype) == "boolean":
+            v = v.astype("float64")
+        elif str(v.dtype).startswith(("int", "Int", "uint", "float", "Float")):
+            v = v.astype("float64")
+        elif str(v.dtype).startswith("datetime64"):
+            t = v.astype("datetime64[us]")
+            if (t.dropna().dt.normalize() == t.dropna()).all() and t.notna().any():
+                v = t.dt.strftime("%Y-%m-%d").where(t.notna(), None).astype(object)
+            else:
+                v = t.astype("int64").astype("float64").where(t.notna())
+        out[c] = v
+    return out
+
+
 def assert_same_rows(spark_df, expected: pd.DataFrame, rel: float = 1e-9, abs_tol: float = 1e-9):
     """Rows of ``spark_df`` equal ``expected`` as multisets, floats within tolerance."""
     got = spark_df.toPandas()
     assert sorted(got.columns) == sorted(expected.columns), (list(got.columns), list(expected.columns))
     cols = list(got.columns)
-    a = sorted(_rows(got, cols), key=_sort_key)
-    b = sorted(_rows(expected, cols), key=_sort_key)
-    assert len(a) == len(b), f"row counts differ: spark {len(a)} vs expected {len(b)}"
-    bad = []
-    for ra, rb in zip(a, b):
-        if not all(_same(x, y, rel, abs_tol) for x, y in zip(ra, rb)):
-            bad.append((ra, rb))
-    assert not bad, f"{len(bad)} rows differ; first: {bad[0][0]} != {bad[0][1]}\ncolumns: {cols}"
+    assert len(got) == len(expected), f"row counts differ: spark {len(got)} vs expected {len(expected)}"
+    a, b = _prepare(got, cols), _prepare(expected, cols)
+    for c in cols:
+        if a[c].dtype != b[c].dtype:
+            a[c] = a[c].map(lambda e: None if e is None or (isinstance(e, float) and math.isnan(e)) else str(e))
+            b[c] = b[c].map(lambda e: None if e is None or (isinstance(e, float) and math.isnan(e)) else str(e))
+    text = [c for c in cols if a[c].dtype == object]
+    nums = [c for c in cols if c not in text]
+    order = text + nums
+    a = a.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
+    b = b.sort_values(order, na_position="first", kind="mergesort").reset_index(drop=True)
+    bad = np.zeros(len(a), dtype=bool)
+    for c in text:
+        x, y = a[c], b[c]
+        bad |= ~((x == y) | (x.isna() & y.isna())).to_numpy()
+    for c in nums:
+        x, y = a[c].to_numpy(dtype="float64"), b[c].to_numpy(dtype="float64")
+        both_nan = np.isnan(x) & np.isnan(y)
+        close = np.isclose(x, y, rtol=rel, atol=abs_tol)
+        bad |= ~(both_nan | close)
+    if bad.any():
+        k = int(np.argmax(bad))
+        raise AssertionError(f"{int(bad.sum())} rows differ; first: {a.iloc[k].to_dict()} != {b.iloc[k].to_dict()}")

@@ -29,6 +29,9 @@ def spark(tmp_path_factory):
         shuffle_partitions=8,
         extra={
             "spark.ui.showConsoleProgress": "false",
+            "spark.sql.execution.arrow.pyspark.enabled": "true",
+            "spark.driver.memory": "8g",
+            "spark.driver.maxResultSize": "4g",
             "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         },
     )

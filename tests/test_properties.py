@@ -132,3 +132,19 @@ def test_pitch_shape_clusters_label_every_pitch(spark, sf01):
     for r in means:
         by_pitcher.setdefault((r.team, r.Pitcher), []).append((r.cluster, r.v))
     assert by_pitcher
+
+
+def test_density_split_groups_equal_whole(spark, data_root):
+    """Summing many small chunks gives the same grid as one chunk per group."""
+    from pitchlab.operators import density
+
+    pts = jobs.location_points(spark, f"{data_root}/sf0.001")
+    whole = density.kernel_density(pts, ["team", "Pitcher", "pitch_type"], grid=20)
+    split = density.kernel_density(pts, ["team", "Pitcher", "pitch_type"], grid=20, chunk_rows=7)
+    key = ["team", "Pitcher", "pitch_type", "i", "j"]
+    a = whole.withColumn("_k", F.struct(*key)).select("_k", F.col("density").alias("a"))
+    b = split.withColumn("_k", F.struct(*key)).select("_k", F.col("density").alias("b"))
+    j = a.join(b, "_k", "full_outer")
+    assert j.filter(F.col("a").isNull() | F.col("b").isNull()).count() == 0
+    assert j.agg(F.max(F.abs(F.col("a") - F.col("b")) / F.greatest(F.abs("a"), F.lit(1e-300)))).first()[0] < 1e-9
+    assert whole.count() > 0
