@@ -416,6 +416,66 @@ SELECT r.PitcherId, st2.team_code AS roster_team, count(*) AS pitches, count_if(
 FROM rep r LEFT JOIN st2 ON r.PitcherId = st2.pitcher_id AND r.game_date BETWEEN st2.roster_from AND st2.until
 WHERE r.PitcherId IS NOT NULL GROUP BY ALL""")
 
+_FULL = f"""a AS (SELECT {{keys}}, count(*) AS pitches,
+  count_if(coalesce(PitchCall = 'InPlay', false) OR coalesce(KorBB IN ('Strikeout', 'Walk', 'HitbyPitch'), false)) AS s_pa,
+  count_if((coalesce(PitchCall = 'InPlay', false) OR coalesce(KorBB = 'Strikeout', false))
+           AND NOT coalesce(KorBB IN ('Walk', 'HitbyPitch'), false) AND NOT coalesce(PlayResult = 'Sacrifice', false)) AS s_ab,
+  count_if(coalesce(PitchCall IN ('InPlay', 'HitByPitch'), false) OR coalesce(KorBB IN ('Strikeout', 'Walk'), false)) AS g_pa,
+  count_if((coalesce(PitchCall = 'InPlay', false) OR coalesce(KorBB = 'Strikeout', false))
+           AND NOT coalesce(PitchCall = 'HitByPitch', false) AND NOT coalesce(KorBB = 'Walk', false)
+           AND NOT coalesce(PlayResult = 'Sacrifice', false)) AS g_ab,
+  {strict("OutsOnPlay = 1 OR KorBB = 'Strikeout'")} AS s_outs,
+  {strict("OutsOnPlay = 1 OR OutsOnPlay = 2 OR KorBB = 'Strikeout'")} AS g_outs,
+  coalesce(sum(CASE WHEN PlayResult <> 'Error' THEN RunsScored END), 0)::BIGINT AS earned_runs,
+  count_if({HIT}) AS hits,
+  {strict("PlayResult = 'Single'")} AS singles, {strict("PlayResult = 'Double'")} AS doubles,
+  {strict("PlayResult = 'Triple'")} AS triples, {strict("PlayResult = 'HomeRun'")} AS home_runs,
+  {strict("KorBB = 'Strikeout'")} AS strikeouts, {strict("KorBB = 'Walk'")} AS walks,
+  {strict("PitchCall = 'HitByPitch'")} AS hit_by_pitch, count_if({STRIKE}) AS strikes,
+  {strict("PitchCall = 'StrikeSwinging'")} AS whiffs, count_if({SWING}) AS swings,
+  {strict("TaggedHitType = 'GroundBall'")} AS ground_balls, {strict("TaggedHitType = 'FlyBall'")} AS fly_balls,
+  count_if(TaggedHitType IN ('GroundBall', 'FlyBall', 'Popup', 'LineDrive')) AS balls_in_play,
+  {strict(ZONE)} AS in_zone_count,
+  CASE WHEN count(CASE WHEN {SWING} THEN (NOT {ZONE})::INT ELSE 0 END) = count(*)
+       THEN sum(CASE WHEN {SWING} THEN (NOT {ZONE})::INT ELSE 0 END) END::BIGINT AS chases,
+  coalesce(sum(CASE WHEN {SWING} THEN ({ZONE})::INT ELSE 0 END), 0)::BIGINT AS zone_swings,
+  count_if(PitchofPA = 1) AS s_fp, count_if(PitchofPA = 1 AND {STRIKE}) AS s_fps,
+  {strict("PitchofPA = 1")} AS g_fp, {strict(f"PitchofPA = 1 AND coalesce({STRIKE}, false)")} AS g_fps
+FROM {{src}} GROUP BY {{keys}})"""
+
+_COMMON = f"""hits, singles, doubles, triples, home_runs, strikeouts, walks, hit_by_pitch, strikes, whiffs,
+  swings, ground_balls, fly_balls, balls_in_play, in_zone_count, chases, zone_swings"""
+
+_ZONE_RATES = f"""{rr(div("coalesce(in_zone_count, 0)", "pitches") + " * 100", 1)} AS zone_pct,
+  {rr(div("coalesce(chases, 0)", "swings") + " * 100", 1)} AS chase_pct,
+  {rr(div("zone_swings", "coalesce(in_zone_count, 0)") + " * 100", 1)} AS zone_swing_pct"""
+
+SEASON_STATS = _q(", " + _FULL.format(keys="team, Pitcher", src="rep") + f"""
+SELECT team, Pitcher, pitches, s_pa AS pa, s_ab AS ab, {rr("s_outs::DOUBLE / 3", 2)} AS ip, earned_runs,
+  {rr("earned_runs::DOUBLE / nullif(s_outs::DOUBLE / 3, 0) * 9", 2)} AS era, {_COMMON},
+  {rr(div("swings", "pitches") + " * 100", 1)} AS swing_pct,
+  {rr(div("coalesce(whiffs, 0)", "swings") + " * 100", 1)} AS whiff_pct,
+  {rr(div("strikes", "pitches") + " * 100", 2)} AS strike_pct,
+  {rr(div("coalesce(strikeouts, 0)", "s_pa") + " * 100", 1)} AS strikeout_pct,
+  {rr(div("coalesce(walks, 0)", "s_ab") + " * 100", 1)} AS walk_pct,
+  {rr(div("coalesce(ground_balls, 0)", "balls_in_play") + " * 100", 1)} AS ground_ball_pct,
+  {rr(div("coalesce(fly_balls, 0)", "balls_in_play") + " * 100", 1)} AS fly_ball_pct,
+  {_ZONE_RATES}, s_fps AS first_pitch_strikes,
+  {rr(div("s_fps", "s_fp") + " * 100", 1)} AS first_pitch_strike_pct FROM a""")
+
+GAME_STATS = _q(", " + _FULL.format(keys=_GAME_KEYS, src="repo") + f"""
+SELECT {_GAME_KEYS}, pitches, g_pa AS pa, g_ab AS ab, {rr("g_outs::DOUBLE / 3", 2)} AS ip, earned_runs,
+  {rr("earned_runs::DOUBLE / nullif(s_outs::DOUBLE / 3, 0) * 9", 2)} AS era, {_COMMON},
+  {rr(div("swings", "pitches"), 1)} AS swing_pct,
+  {rr(div("coalesce(whiffs, 0)", "swings") + " * 100", 1)} AS whiff_pct,
+  {rr(div("strikes", "pitches"), 2)} AS strike_pct,
+  {rr(div("coalesce(strikeouts, 0)", "g_pa") + " * 100", 1)} AS strikeout_pct,
+  {rr(div("coalesce(walks, 0)", "g_ab") + " * 100", 1)} AS walk_pct,
+  {rr(div("coalesce(ground_balls, 0)", "balls_in_play") + " * 100", 1)} AS ground_ball_pct,
+  {rr(div("coalesce(fly_balls, 0)", "balls_in_play") + " * 100", 1)} AS fly_ball_pct,
+  {_ZONE_RATES}, g_fps AS first_pitch_strikes, g_fp AS first_pitches,
+  {rr(div("g_fps", "g_fp") + " * 100", 1)} AS first_pitch_strike_pct FROM a""")
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -531,7 +591,9 @@ _STATEMENTS = {
         "pitch_log_unrounded": PITCH_LOG_UNROUNDED,
         "pitcher_appearances": PITCHER_APPEARANCES,
         "pitch_flags": PITCH_FLAGS,
-        "season_counting_stats": SEASON_COUNTING_STATS,
+        "season_stats": SEASON_STATS,
+    "game_stats": GAME_STATS,
+    "season_counting_stats": SEASON_COUNTING_STATS,
         "season_rates": SEASON_RATES,
         "season_zone_stats": SEASON_ZONE_STATS,
         "innings_and_era": INNINGS_AND_ERA,
