@@ -178,6 +178,20 @@ def era(runs: Column, outs: Column) -> Column:
     return r_round(F.try_divide(runs.cast("double"), outs.cast("double") / F.lit(3.0)) * F.lit(9.0), 2)
 
 
+def _check_rules(rules: str) -> None:
+    if rules not in ("reference", "corrected"):
+        raise ValueError(f"rules must be 'reference' or 'corrected', not {rules!r}")
+
+
+def present(df: DataFrame, keys: list[str]) -> DataFrame:
+    """Rows ordered by the grouping keys, nulls last, for showing a small result.
+
+    Sorting is left to presentation: the reports themselves stay unordered so Spark never
+    sorts a large result it is only going to write.
+    """
+    return df.orderBy(*[F.asc_nulls_last(k) for k in keys])
+
+
 def _select(df: DataFrame, keys: list[str], cols: list[str | Column]) -> DataFrame:
     return df.select(*keys, *cols)
 
@@ -263,8 +277,14 @@ def earned_runs_by(rows: DataFrame, by: list[str] = PITCHER) -> DataFrame:
     return rows.groupBy(*by).agg(earned_runs().alias("earned_runs"))
 
 
-def season_stats(rows: DataFrame, by: list[str] = PITCHER) -> DataFrame:
-    """The full season line: counting stats, innings, runs, rates, zone and first pitches."""
+def season_stats(rows: DataFrame, by: list[str] = PITCHER, rules: str = "reference") -> DataFrame:
+    """The full season line: counting stats, innings, runs, rates, zone and first pitches.
+
+    ``rules="corrected"`` returns the repaired line of :func:`season_stats_corrected`.
+    """
+    if rules == "corrected":
+        return season_stats_corrected(rows, by)
+    _check_rules(rules)
     agg = _season_aggregate(rows, by)
     c = F.col
     return agg.select(
@@ -328,8 +348,14 @@ def game_rates(rows: DataFrame, by: list[str] = GAME) -> DataFrame:
     )
 
 
-def game_stats(rows: DataFrame, by: list[str] = GAME) -> DataFrame:
-    """The full per-game line with the game formulas (36 measures)."""
+def game_stats(rows: DataFrame, by: list[str] = GAME, rules: str = "reference") -> DataFrame:
+    """The full per-game line with the game formulas (36 measures).
+
+    ``rules="corrected"`` returns the repaired line of :func:`game_stats_corrected`.
+    """
+    if rules == "corrected":
+        return game_stats_corrected(rows, by)
+    _check_rules(rules)
     agg = _game_aggregate(rows, by)
     c = F.col
     rates = game_rate_columns()

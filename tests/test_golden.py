@@ -186,3 +186,20 @@ def test_location_density(golden):
     assert peak == (54, 34) and math.isclose(cells[peak], 0.730760, abs_tol=1e-6)
     types = {r.pitch_type for r in density.location_density(points).select("pitch_type").distinct().collect()}
     assert "Changeup" not in types
+
+
+def test_rules_switch(golden):
+    _, _, prepared = golden
+    a = stats.season_stats(prepared, rules="corrected")
+    b = stats.season_stats_corrected(prepared)
+    assert a.exceptAll(b).count() == 0
+    with pytest.raises(ValueError):
+        stats.season_stats(prepared, rules="other")
+    corrected = b.first()
+    # Hit batters count as plate appearances; the double play's two outs count.
+    assert corrected.pa == 8 and corrected.outs == 4 and corrected.ip == 1.33
+
+
+def test_present_orders_nulls_last(spark):
+    df = spark.createDataFrame([(None, 1), ("b", 2), ("a", 3)], "team string, v int")
+    assert [r.team for r in stats.present(df, ["team"]).collect()] == ["a", "b", None]
