@@ -181,8 +181,9 @@ def pitch_quarantine(feed: DataFrame) -> DataFrame:
 
 
 def write_quarantine(feed: DataFrame, path: str) -> None:
-    """Writes the set-aside rows with every original column, partitioned by reason."""
-    quarantined_rows(feed).write.mode("overwrite").partitionBy("reason").parquet(path)
+    """Writes the set-aside rows with every original column, partitioned by reason, to a
+    new table at ``path``."""
+    quarantined_rows(feed).write.mode("errorifexists").partitionBy("reason").parquet(path)
 
 
 def finite_feed(feed: DataFrame) -> DataFrame:

@@ -89,20 +89,21 @@ def dashboard_refresh(spark: SparkSession, table_dir: str, out_dir: str,
                       grid: int = 100) -> dict[str, str]:
     """Rebuilds every pitcher's views for the whole league and writes each as Parquet.
 
-    Report rows are written once, partitioned by team, and every view reads them back:
+    Report rows are written once and every view reads them back:
     the prepared table cuts the lineage, is scanned with pruning by each view, and lets a
-    failed view be rerun without repeating the cleaning. Returns view name to path.
+    failed view be rerun without repeating the cleaning. ``out_dir`` should be a new folder:
+    nothing already there is replaced. Returns view name to path.
     """
     feed, teams = tables.pitch_feed(spark, table_dir), tables.teams(spark, table_dir)
     staged = f"{out_dir}/report_rows"
     prepared = prepare_pitches(feed, teams).filter(F.col("game_date").isNotNull())
-    prepared.write.mode("overwrite").parquet(staged)
+    prepared.write.mode("errorifexists").parquet(staged)
     rows = spark.read.parquet(staged)
     paths = {}
     views = {**report_views(rows, teams, grid=grid), **pick_lists(feed, teams)}
     for name, df in views.items():
         path = f"{out_dir}/{name}"
-        df.write.mode("overwrite").parquet(path)
+        df.write.mode("errorifexists").parquet(path)
         paths[name] = path
     return paths
 

@@ -26,6 +26,10 @@ def build_session(master: str | None = None, app_name: str = "pitchlab",
         "spark.sql.adaptive.coalescePartitions.enabled": "true",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.ui.enabled": "false",
+        # Streaming state (distinct pitches per game, running aggregates) lives in RocksDB
+        # on local disk rather than in the executor heap, so it can grow with the season.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
