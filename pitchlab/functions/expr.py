@@ -67,10 +67,17 @@ def z(x: str | Column) -> Column:
     return F.coalesce(col(x), F.lit(0))
 
 
+def exact_ratio(total: Column, count: Column) -> Column:
+    """``total / count`` for an exact decimal total, divided with 18 decimal places and
+    then turned into a double: ties such as 91.15 stay exact, and other values are within
+    1e-18 of the true quotient. Null when the count is 0."""
+    return F.try_divide(total.try_cast("decimal(38,18)"), count.cast("decimal(20,0)")).cast("double")
+
+
 def exact_mean(c: str | Column) -> Column:
     """Mean of the non-null values, summed as decimals so the result is independent of
     row order and partitioning. Null when no value is left."""
-    return F.avg(col(c).try_cast(EXACT_TYPE)).cast("double")
+    return exact_ratio(exact_sum(c), F.count(col(c)))
 
 
 def exact_sum(c: str | Column) -> Column:

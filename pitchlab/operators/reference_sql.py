@@ -476,6 +476,27 @@ SELECT {_GAME_KEYS}, pitches, g_pa AS pa, g_ab AS ab, {rr("g_outs::DOUBLE / 3",
   {_ZONE_RATES}, g_fps AS first_pitch_strikes, g_fp AS first_pitches,
   {rr(div("g_fps", "g_fp") + " * 100", 1)} AS first_pitch_strike_pct FROM a""")
 
+RELEASE_DRIFT_BY_GAME = _q(""", d AS (SELECT team, Pitcher, game_date, count(*) AS pitches,
+  count(RelHeight) AS nh, sum(RelHeight::DECIMAL(30,6)) AS sh, count(RelSide) AS ns, sum(RelSide::DECIMAL(30,6)) AS ss
+  FROM rep GROUP BY ALL),
+m AS (SELECT *, sh::DOUBLE / nullif(nh, 0) AS release_height, ss::DOUBLE / nullif(ns, 0) AS release_side,
+  (sum(sh) OVER w)::DOUBLE / nullif(sum(nh) OVER w, 0) AS season_h,
+  (sum(ss) OVER w)::DOUBLE / nullif(sum(ns) OVER w, 0) AS season_s
+  FROM d WINDOW w AS (PARTITION BY team, Pitcher))
+SELECT team, Pitcher, game_date, pitches, release_height, release_side,
+  release_height - season_h AS height_drift, release_side - season_s AS side_drift FROM m""")
+
+ROLLING_VELOCITY_ALERT = _q(f""", d AS (SELECT team, Pitcher, game_date, count(*) AS fastballs,
+  sum(RelSpeed::DECIMAL(30,6)) AS s FROM rep WHERE pitch_type = 'Fastball' AND RelSpeed IS NOT NULL GROUP BY ALL),
+m AS (SELECT team, Pitcher, game_date, fastballs,
+  (sum(s) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))::DOUBLE
+    / sum(fastballs) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS r,
+  (sum(s) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE
+    / sum(fastballs) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t
+  FROM d)
+SELECT team, Pitcher, game_date, fastballs, {rr("r", 1)} AS recent_velocity, {rr("t", 1)} AS season_velocity,
+  t - r >= 1.5 AS alert FROM m""")
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -592,6 +613,8 @@ _STATEMENTS = {
         "pitcher_appearances": PITCHER_APPEARANCES,
         "pitch_flags": PITCH_FLAGS,
         "season_stats": SEASON_STATS,
+    "release_drift_by_game": RELEASE_DRIFT_BY_GAME,
+    "rolling_velocity_alert": ROLLING_VELOCITY_ALERT,
     "game_stats": GAME_STATS,
     "season_counting_stats": SEASON_COUNTING_STATS,
         "season_rates": SEASON_RATES,

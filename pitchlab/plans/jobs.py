@@ -473,3 +473,37 @@ def dashboard_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
     from pitchlab.plans import dashboard
 
     return dashboard.refresh_summary(spark, table_dir)
+
+
+# --- season trends ---------------------------------------------------------------------------
+
+def release_drift_by_game(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per pitcher and game date, release point means and their drift from the season means."""
+    from pitchlab.operators import trends
+
+    return trends.release_drift_by_game(_rows(spark, table_dir))
+
+
+def rolling_velocity_alert(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fastball velocity over the last three game dates against the season to date, flagged
+    when it fell 1.5 mph or more."""
+    from pitchlab.operators import trends
+
+    return trends.rolling_velocity_alert(_rows(spark, table_dir))
+
+
+def pitch_shape_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per pitcher and shape cluster: pitches, share and mean velocity and movement."""
+    from pitchlab.operators import models, trends
+
+    rows = _rows(spark, table_dir)
+    return trends.pitch_shape_summary(models.pitch_shape_clusters(rows), rows)
+
+
+def location_density_by_side(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Heat-map density per pitcher, batter side and pitch type on a 100 x 100 grid."""
+    points = charts.clip_to_window(_rows(spark, table_dir), "PlateLocSide", "PlateLocHeight",
+                                   charts.LOCATION_WINDOW)
+    out = density.kernel_density(points, ["team", "Pitcher", "BatterSide", "pitch_type"])
+    return out.select("team", "Pitcher", "BatterSide", "pitch_type", "n", "i", "j", "gx", "gy",
+                      "density")
