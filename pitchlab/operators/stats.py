@@ -179,8 +179,8 @@ def era(runs: Column, outs: Column) -> Column:
 
 
 def _check_rules(rules: str) -> None:
-    if rules not in ("reference", "corrected"):
-        raise ValueError(f"rules must be 'reference' or 'corrected', not {rules!r}")
+    if rules not in ("dashboard", "corrected"):
+        raise ValueError(f"rules must be 'dashboard' or 'corrected', not {rules!r}")
 
 
 def present(df: DataFrame, keys: list[str]) -> DataFrame:
@@ -277,7 +277,7 @@ def earned_runs_by(rows: DataFrame, by: list[str] = PITCHER) -> DataFrame:
     return rows.groupBy(*by).agg(earned_runs().alias("earned_runs"))
 
 
-def season_stats(rows: DataFrame, by: list[str] = PITCHER, rules: str = "reference") -> DataFrame:
+def season_stats(rows: DataFrame, by: list[str] = PITCHER, rules: str = "dashboard") -> DataFrame:
     """The full season line: counting stats, innings, runs, rates, zone and first pitches.
 
     ``rules="corrected"`` returns the repaired line of :func:`season_stats_corrected`.
@@ -348,7 +348,7 @@ def game_rates(rows: DataFrame, by: list[str] = GAME) -> DataFrame:
     )
 
 
-def game_stats(rows: DataFrame, by: list[str] = GAME, rules: str = "reference") -> DataFrame:
+def game_stats(rows: DataFrame, by: list[str] = GAME, rules: str = "dashboard") -> DataFrame:
     """The full per-game line with the game formulas (36 measures).
 
     ``rules="corrected"`` returns the repaired line of :func:`game_stats_corrected`.

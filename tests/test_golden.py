@@ -17,24 +17,24 @@ from pitchlab.operators.prepare import prepare_pitches, team_lookup, with_oppone
 from pitchlab.sources.tables import FEED_COLUMNS, FEED_SCHEMA
 
 # Team codes and display names of the made-up league.
-TEAMS = [("BRE_WHI", "Brewster Whitecaps"), ("BOU_BRA", "Bourne Braves"), ("CHA_ANG", "Chatham Anglers")]
+TEAMS = [("HAR_GUL", "Harborview Gulls"), ("MIL_OTT", "Millbrook Otters"), ("PIN_OWL", "Pinecrest Owls")]
 
 HEADER = ("pitch_id,Date,BatterTeam,BatterSide,AutoPitchType,PitchofPA,PitchCall,KorBB,PlayResult,"
           "TaggedHitType,OutsOnPlay,RunsScored,PlateLocSide,PlateLocHeight,RelSpeed,ExitSpeed,Bearing,Distance")
-ROWS = """1,2024-06-15,BOU_BRA,Right,Four-Seam,1,StrikeCalled,Undefined,Undefined,Undefined,0,0,1.0,3.6,92.0,,,
-2,2024-06-15,BOU_BRA,Right,Sinker,2,FoulBallNotFieldable,Undefined,Undefined,Undefined,0,0,0.2,1.5,91.0,70.0,60,100
-3,2024-06-15,BOU_BRA,Right,Slider,3,StrikeSwinging,Strikeout,Undefined,Undefined,0,0,1.3,1.2,82.0,,,
-4,2024-06-15,BOU_BRA,Left,Four-Seam,1,HitByPitch,Undefined,Undefined,Undefined,0,0,-2.0,3.0,93.0,,,
-5,2024-06-15,BOU_BRA,Right,Sinker,1,InPlay,Undefined,Out,GroundBall,2,0,0.0,2.0,90.0,85.0,-10,40
-6,2024-06-22,CHA_ANG,Left,Four-Seam,1,InPlay,Undefined,HomeRun,FlyBall,0,1,0.1,2.8,94.0,103.26,30,400
-7,2024-06-22,CHA_ANG,Right,Changeup,4,BallCalled,Walk,Undefined,Undefined,0,0,-1.5,2.0,83.0,,,
-8,2024-06-22,CHA_ANG,Right,Slider,1,InPlay,Undefined,Error,GroundBall,0,1,0.5,1.4,81.0,78.0,15,90
-9,2024-06-22,CHA_ANG,Left,Four-Seam,2,InPlay,Undefined,Sacrifice,FlyBall,1,1,-0.4,3.0,92.0,88.0,0,300
-10,2024-06-22,CHA_ANG,Right,,1,InPlay,Undefined,Double,LineDrive,0,0,0.0,2.5,NA,99.0,-30,320
+ROWS = """1,2024-06-15,MIL_OTT,Right,Four-Seam,1,StrikeCalled,Undefined,Undefined,Undefined,0,0,1.0,3.6,92.0,,,
+2,2024-06-15,MIL_OTT,Right,Sinker,2,FoulBallNotFieldable,Undefined,Undefined,Undefined,0,0,0.2,1.5,91.0,70.0,60,100
+3,2024-06-15,MIL_OTT,Right,Slider,3,StrikeSwinging,Strikeout,Undefined,Undefined,0,0,1.3,1.2,82.0,,,
+4,2024-06-15,MIL_OTT,Left,Four-Seam,1,HitByPitch,Undefined,Undefined,Undefined,0,0,-2.0,3.0,93.0,,,
+5,2024-06-15,MIL_OTT,Right,Sinker,1,InPlay,Undefined,Out,GroundBall,2,0,0.0,2.0,90.0,85.0,-10,40
+6,2024-06-22,PIN_OWL,Left,Four-Seam,1,InPlay,Undefined,HomeRun,FlyBall,0,1,0.1,2.8,94.0,103.26,30,400
+7,2024-06-22,PIN_OWL,Right,Changeup,4,BallCalled,Walk,Undefined,Undefined,0,0,-1.5,2.0,83.0,,,
+8,2024-06-22,PIN_OWL,Right,Slider,1,InPlay,Undefined,Error,GroundBall,0,1,0.5,1.4,81.0,78.0,15,90
+9,2024-06-22,PIN_OWL,Left,Four-Seam,2,InPlay,Undefined,Sacrifice,FlyBall,1,1,-0.4,3.0,92.0,88.0,0,300
+10,2024-06-22,PIN_OWL,Right,,1,InPlay,Undefined,Double,LineDrive,0,0,0.0,2.5,NA,99.0,-30,320
 11,2024-06-29,XXX_YYY,Right,Slider,1,StrikeSwinging,Undefined,Undefined,Undefined,0,0,NA,NA,80.0,,,
 12,2024-06-29,XXX_YYY,Right,Four-Seam,2,InPlay,Undefined,Single,LineDrive,0,0,0.3,2.2,91.0,95.04,-30,200"""
 
-CONSTANTS = {"Pitcher": "Doe, Alex", "PitcherTeam": "BRE_WHI", "SpinRate": 2200.0,
+CONSTANTS = {"Pitcher": "Doe, Alex", "PitcherTeam": "HAR_GUL", "SpinRate": 2200.0,
              "InducedVertBreak": 15.0, "HorzBreak": -8.0, "RelHeight": 5.8, "RelSide": 1.9,
              "VertApprAngle": -5.5, "Extension": 6.2}
 
@@ -131,7 +131,7 @@ def test_game_lines(golden):
     rows = with_opponent(prepared, team_lookup(teams))
     got = _by_date(stats.game_stats(rows))
     assert sorted(got) == sorted(GAMES)
-    assert got["2024-06-15"]["opponent"] == "Bourne Braves"
+    assert got["2024-06-15"]["opponent"] == "Millbrook Otters"
     assert got["2024-06-29"]["opponent"] is None
     for d, want in GAMES.items():
         _check(got[d], want)
