@@ -497,6 +497,18 @@ m AS (SELECT team, Pitcher, game_date, fastballs,
 SELECT team, Pitcher, game_date, fastballs, {rr("r", 1)} AS recent_velocity, {rr("t", 1)} AS season_velocity,
   t - r >= 1.5 AS alert FROM m""")
 
+VELOCITY_BY_INNING = _q(f""", fb AS (SELECT * FROM rep WHERE pitch_type = 'Fastball' AND Inning IS NOT NULL),
+o AS (SELECT fb.*, Inning - min(Inning) OVER (PARTITION BY team, Pitcher, GameID) + 1 AS outing_inning FROM fb)
+SELECT team, Pitcher, outing_inning::INT AS outing_inning, count(*) AS fastballs,
+  {rr(mean("RelSpeed"), 1)} AS avg_velocity, {rr(mean("SpinRate"), 1)} AS avg_spin_rate
+FROM o GROUP BY ALL""")
+
+ZONE_PROFILE_BY_COUNT = _q(f"""SELECT team, Pitcher, Balls, Strikes, count(*) AS pitches,
+  count({ZONE}) AS located, count_if({ZONE}) AS in_zone, count_if({SWING} AND NOT {ZONE}) AS chases,
+  {rr(div(f"count_if({ZONE})", f"count({ZONE})") + " * 100", 1)} AS zone_pct,
+  {rr(div(f"count_if({SWING} AND NOT {ZONE})", f"count_if(NOT {ZONE})") + " * 100", 1)} AS chase_pct
+FROM rep GROUP BY ALL""")
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -614,6 +626,8 @@ _STATEMENTS = {
         "pitch_flags": PITCH_FLAGS,
         "season_stats": SEASON_STATS,
     "release_drift_by_game": RELEASE_DRIFT_BY_GAME,
+    "velocity_by_inning": VELOCITY_BY_INNING,
+    "zone_profile_by_count": ZONE_PROFILE_BY_COUNT,
     "rolling_velocity_alert": ROLLING_VELOCITY_ALERT,
     "game_stats": GAME_STATS,
     "season_counting_stats": SEASON_COUNTING_STATS,

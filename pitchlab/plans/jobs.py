@@ -507,3 +507,17 @@ def location_density_by_side(spark: SparkSession, table_dir: str) -> DataFrame:
     out = density.kernel_density(points, ["team", "Pitcher", "BatterSide", "pitch_type"])
     return out.select("team", "Pitcher", "BatterSide", "pitch_type", "n", "i", "j", "gx", "gy",
                       "density")
+
+
+def velocity_by_inning(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fastball velocity and spin by inning of the outing, over all of a pitcher's games."""
+    from pitchlab.operators import trends
+
+    return trends.velocity_by_inning(_rows(spark, table_dir))
+
+
+def zone_profile_by_count(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Zone and chase rates over located pitches in each ball-strike count."""
+    from pitchlab.operators import trends
+
+    return trends.zone_profile_by_count(_rows(spark, table_dir))
