@@ -116,3 +116,12 @@ def test_empty_selection(spark, teams):
     assert stats.season_stats(none).count() == 0
     totals = stats.season_stats(none, by=[]).collect()
     assert len(totals) == 1 and totals[0].pitches == 0
+
+
+def test_approx_batters_exact_when_small(spark, teams):
+    rows = []
+    for pitcher, size in (("A", 1), ("B", 7), ("C", 20), ("D", 0)):
+        for k in range(max(size, 1) * 3):
+            rows.append({"Pitcher": pitcher, "BatterId": (k % size) + 900000 if size else None})
+    got = {r.Pitcher: r.batters for r in arsenal.approx_batters_faced(report_rows(feed_of(spark, rows), teams)).collect()}
+    assert got == {"A": 1, "B": 7, "C": 20, "D": 0}
