@@ -509,6 +509,13 @@ ZONE_PROFILE_BY_COUNT = _q(f"""SELECT team, Pitcher, Balls, Strikes, count(*) AS
   {rr(div(f"count_if({SWING} AND NOT {ZONE})", f"count_if(NOT {ZONE})") + " * 100", 1)} AS chase_pct
 FROM rep GROUP BY ALL""")
 
+TEAM_FILTER = _q("""SELECT pitch_id, team, Pitcher, pitch_type FROM prep
+WHERE team = (SELECT team FROM prep ORDER BY pitch_id LIMIT 1)""")
+
+PITCHER_SELECTION = _q(""", first AS (SELECT team, Pitcher FROM prep ORDER BY pitch_id LIMIT 1)
+SELECT p.pitch_id, p.team, p.Pitcher, p.pitch_type, p.BatterSide, p.game_date FROM prep p, first f
+WHERE p.team = f.team AND p.Pitcher = f.Pitcher AND p.game_date BETWEEN DATE '2024-06-01' AND current_date""")
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -625,6 +632,8 @@ _STATEMENTS = {
         "pitcher_appearances": PITCHER_APPEARANCES,
         "pitch_flags": PITCH_FLAGS,
         "season_stats": SEASON_STATS,
+    "team_filter": TEAM_FILTER,
+    "pitcher_selection": PITCHER_SELECTION,
     "release_drift_by_game": RELEASE_DRIFT_BY_GAME,
     "velocity_by_inning": VELOCITY_BY_INNING,
     "zone_profile_by_count": ZONE_PROFILE_BY_COUNT,
