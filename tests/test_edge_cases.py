@@ -125,3 +125,22 @@ def test_approx_batters_exact_when_small(spark, teams):
             rows.append({"Pitcher": pitcher, "BatterId": (k % size) + 900000 if size else None})
     got = {r.Pitcher: r.batters for r in arsenal.approx_batters_faced(report_rows(feed_of(spark, rows), teams)).collect()}
     assert got == {"A": 1, "B": 7, "C": 20, "D": 0}
+
+
+def test_selection_by_type_and_side(spark, teams):
+    rows = [{"AutoPitchType": "Four-Seam", "BatterSide": "Left"},
+            {"AutoPitchType": "Sinker", "BatterSide": "Right"},
+            {"AutoPitchType": "Slider", "BatterSide": "Left"},
+            {"AutoPitchType": "Slider", "BatterSide": None}]
+    prepared = prepare_pitches(feed_of(spark, rows), teams)
+    end = dt.date(2030, 1, 1)
+
+    def ids(**kw):
+        pick = selection.Selection("Alder Ants", "Poe, Lee", end_date=end, **kw)
+        return sorted(r.pitch_id for r in selection.filter_pitches(prepared, pick).collect())
+
+    assert ids() == [1, 2, 3, 4]
+    assert ids(pitch_type="Fastball") == [1, 2]
+    assert ids(batter_side="Left") == [1, 3]
+    assert ids(pitch_type="Slider", batter_side="Left") == [3]
+    assert ids(pitch_type="Four-Seam") == []
