@@ -29,7 +29,7 @@ def team_lookup(teams: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS)
     the league cannot overwhelm the executors; past the limit the join shuffles instead.
     """
     lookup = teams.groupBy("team_code").agg(F.min("team_name").alias("team_name"))
-    return broadcast_if_small(lookup, max_broadcast_rows)
+    return broadcast_if_small(lookup, max_broadcast_rows, remember=True)
 
 
 def _join_name(df: DataFrame, lookup: DataFrame, code_col: str, alias: str) -> DataFrame:
