@@ -54,7 +54,7 @@ def filter_pitches(prepared: DataFrame, selection: Selection) -> DataFrame:
     return prepared.filter(F.coalesce(selection.predicate(), F.lit(False)))
 
 
-def _first_seen(df: DataFrame, keys: list[str], value: str, within: list[str]) -> DataFrame:
+def _first_seen(df: DataFrame, keys: list[str], within: list[str]) -> DataFrame:
     firsts = df.groupBy(*keys).agg(F.min("pitch_id").alias("_first"))
     order = Window.partitionBy(*within).orderBy("_first") if within else Window.orderBy("_first")
     return firsts.select(*keys, F.row_number().over(order).cast("int").alias("position"))
@@ -64,17 +64,17 @@ def list_teams(named_feed: DataFrame) -> DataFrame:
     """Distinct team names in order of first appearance, untyped pitches included.
 
     The numbering window runs over one row per team."""
-    return _first_seen(named_feed, ["team"], "team", [])
+    return _first_seen(named_feed, ["team"], [])
 
 
 def list_pitchers(prepared: DataFrame) -> DataFrame:
     """Each team's pitchers in order of first appearance."""
-    return _first_seen(prepared, ["team", "Pitcher"], "Pitcher", ["team"])
+    return _first_seen(prepared, ["team", "Pitcher"], ["team"])
 
 
 def list_pitch_types(prepared: DataFrame, include_all: bool = True) -> DataFrame:
     """Each team's pitch types in order of first appearance, led by 'All' at position 0."""
-    types = _first_seen(prepared, ["team", "pitch_type"], "pitch_type", ["team"])
+    types = _first_seen(prepared, ["team", "pitch_type"], ["team"])
     if not include_all:
         return types
     leads = prepared.select("team").distinct().select(
