@@ -516,6 +516,14 @@ PITCHER_SELECTION = _q(""", first AS (SELECT team, Pitcher FROM prep ORDER BY pi
 SELECT p.pitch_id, p.team, p.Pitcher, p.pitch_type, p.BatterSide, p.game_date FROM prep p, first f
 WHERE p.team = f.team AND p.Pitcher = f.Pitcher AND p.game_date BETWEEN DATE '2024-06-01' AND current_date""")
 
+FIRST_TIME_THROUGH_ORDER = _q(""", pa AS (SELECT team, Pitcher, GameID, BatterId, Inning, TopBottom, PAofInning,
+  min(pitch_id) AS first_id, count(*) AS n, count(*) FILTER (WHERE PlayResult IN ('Single', 'Double', 'Triple', 'HomeRun')) AS h,
+  count(*) FILTER (WHERE KorBB = 'Strikeout') AS k, count(*) FILTER (WHERE KorBB = 'Walk') AS bb
+  FROM rep WHERE BatterId IS NOT NULL AND Inning IS NOT NULL AND PAofInning IS NOT NULL GROUP BY ALL),
+t AS (SELECT *, row_number() OVER (PARTITION BY team, Pitcher, GameID, BatterId ORDER BY first_id)::INT AS times_through FROM pa)
+SELECT team, Pitcher, times_through, count(*) AS plate_appearances, sum(n)::BIGINT AS pitches,
+  sum(h)::BIGINT AS hits, sum(k)::BIGINT AS strikeouts, sum(bb)::BIGINT AS walks FROM t GROUP BY ALL""")
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -633,6 +641,7 @@ _STATEMENTS = {
         "pitch_flags": PITCH_FLAGS,
         "season_stats": SEASON_STATS,
     "team_filter": TEAM_FILTER,
+    "first_time_through_order": FIRST_TIME_THROUGH_ORDER,
     "pitcher_selection": PITCHER_SELECTION,
     "release_drift_by_game": RELEASE_DRIFT_BY_GAME,
     "velocity_by_inning": VELOCITY_BY_INNING,

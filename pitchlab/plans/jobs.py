@@ -521,3 +521,11 @@ def zone_profile_by_count(spark: SparkSession, table_dir: str) -> DataFrame:
     from pitchlab.operators import trends
 
     return trends.zone_profile_by_count(_rows(spark, table_dir))
+
+
+def first_time_through_order(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Results by the time a batter faces the pitcher within a game: plate appearances,
+    pitches, hits, strikeouts and walks."""
+    from pitchlab.operators import trends
+
+    return trends.first_time_through_order(_rows(spark, table_dir))
