@@ -524,6 +524,17 @@ t AS (SELECT *, row_number() OVER (PARTITION BY team, Pitcher, GameID, BatterId
 SELECT team, Pitcher, times_through, count(*) AS plate_appearances, sum(n)::BIGINT AS pitches,
   sum(h)::BIGINT AS hits, sum(k)::BIGINT AS strikeouts, sum(bb)::BIGINT AS walks FROM t GROUP BY ALL""")
 
+PITCH_SEQUENCING = _q("").replace("FROM pitch_feed f LEFT JOIN", "FROM cur f LEFT JOIN").replace(
+    "WITH lk AS", f"""WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY PitchUID
+  ORDER BY ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC) AS rn
+  FROM pitch_feed) WHERE rn = 1),
+lk AS""", 1) + f""", s AS (SELECT team, Pitcher, pitch_type,
+  lag(pitch_type) OVER (PARTITION BY team, Pitcher, GameID, Inning, TopBottom, PAofInning, BatterId
+                        ORDER BY PitchofPA ASC NULLS LAST, pitch_id) AS previous_type
+  FROM rep WHERE Inning IS NOT NULL AND PAofInning IS NOT NULL AND BatterId IS NOT NULL AND GameID IS NOT NULL),
+c AS (SELECT team, Pitcher, previous_type, pitch_type, count(*) AS pairs FROM s WHERE previous_type IS NOT NULL GROUP BY ALL)
+SELECT *, {rr("pairs::DOUBLE / sum(pairs) OVER (PARTITION BY team, Pitcher, previous_type) * 100", 1)} AS share_pct FROM c"""
+
 # --- feed quality -------------------------------------------------------------------------
 
 _FEED_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
@@ -642,6 +653,7 @@ _STATEMENTS = {
         "season_stats": SEASON_STATS,
     "team_filter": TEAM_FILTER,
     "first_time_through_order": FIRST_TIME_THROUGH_ORDER,
+    "pitch_sequencing": PITCH_SEQUENCING,
     "pitcher_selection": PITCHER_SELECTION,
     "release_drift_by_game": RELEASE_DRIFT_BY_GAME,
     "velocity_by_inning": VELOCITY_BY_INNING,

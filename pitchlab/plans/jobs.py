@@ -529,3 +529,12 @@ def first_time_through_order(spark: SparkSession, table_dir: str) -> DataFrame:
     from pitchlab.operators import trends
 
     return trends.first_time_through_order(_rows(spark, table_dir))
+
+
+def pitch_sequencing(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How often each pitch type follows each other within a plate appearance, over the
+    current version of each pitch."""
+    from pitchlab.operators import trends
+
+    current = feed.latest_versions(tables.pitch_feed(spark, table_dir))
+    return trends.pitch_sequencing(report_rows(current, tables.teams(spark, table_dir)))
