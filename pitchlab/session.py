@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -41,14 +42,17 @@ def build_session(master: str | None = None, app_name: str = "pitchlab",
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared checkpoint folder, as the session names it.
 
-    When the session names none (a local test run), a fresh folder under the system's
-    temporary directory is created and recorded in the session, so later calls agree.
+    When a local session names none, a fresh folder under the system's temporary directory is
+    created and recorded in the session, so later calls agree. On a cluster that is an error, as
+    executors would each write to a disk of their own.
     """
     current = spark.conf.get(CHECKPOINT_CONF, None)
     if current:
         if spark.sparkContext.getCheckpointDir() is None:
             spark.sparkContext.setCheckpointDir(current)
         return current.rstrip("/")
+    if not re.fullmatch(r"local(\[[^-]*\])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
     import tempfile
 
     path = tempfile.mkdtemp(prefix="pitchlab-")
