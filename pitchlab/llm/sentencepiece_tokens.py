@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,7 +22,7 @@ from sentencepiece import sentencepiece_model_pb2
 from tokenizers import AddedToken, Regex, Tokenizer, decoders, models, normalizers
 
 from pitchlab.llm.frames import rows_with_id
-from pitchlab.llm.word_ids import WordIds, per_text
+from pitchlab.llm.word_ids import WordIds, per_text, slices
 
 SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # kinds of pieces
@@ -157,7 +158,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = _encoder(model.value, threads)
-        for batch in rows:
+        for batch in chain.from_iterable(map(slices, rows)):
             ids, same = encoder.encode(batch["text"])
             yield pa.record_batch({"id": batch["id"], "token_ids": ids, "decodes": same})
 

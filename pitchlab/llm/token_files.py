@@ -12,6 +12,7 @@ from __future__ import annotations
 import hashlib
 import zlib
 from collections.abc import Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -21,11 +22,10 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from pitchlab.llm.frames import rows_with_id, stored
-from pitchlab.llm.word_ids import WordIds, per_text
+from pitchlab.llm.word_ids import WordIds, per_text, slices
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-LINE_WORDS = 1000
 
 
 class WordEncoder:
@@ -36,15 +36,8 @@ class WordEncoder:
         self.words = WordIds(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        ids, counts = [], []
-        lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
-        for line, e in zip(lines, self.tokenizer.encode_batch([" ".join(x) for x in lines], add_special_tokens=False)):
-            # An id belongs to the word in which its characters begin.
-            starts = np.cumsum([0] + [len(w) + 1 for w in line[:-1]])
-            begins = np.fromiter((a for a, _ in e.offsets), np.int64, len(e.ids))
-            counts.append(np.bincount(np.searchsorted(starts, begins, "right") - 1, minlength=len(line)))
-            ids.append(np.array(e.ids, np.int32))
-        return np.concatenate(ids), np.concatenate(counts)
+        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int32, len(found))
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, with ``end_id`` after them. Texts are not null."""
@@ -75,7 +68,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         if key not in _encoders:
             _encoders[key] = WordEncoder(shared.value)
-        for batch in rows:
+        for batch in chain.from_iterable(map(slices, rows)):
             ids = _encoders[key].encode(batch["text"], end_id)
             yield pa.record_batch({"id": batch["id"], "n_tokens": pc.list_value_length(ids), "token_ids": ids})
 

@@ -7,10 +7,11 @@ turn, and this table of words already seen supplies them.
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 
 class WordIds:
@@ -18,33 +19,34 @@ class WordIds:
     time but changes no result.
 
     ``encode`` takes distinct words and returns the ids of all of them in a row and the number of
-    ids of each.
+    ids of each. It gets up to ``at_once`` words per call, so that memory stays bounded.
     """
 
-    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 1_000_000):
-        self.encode, self.max_words = encode, max_words
+    def __init__(self, encode: Callable[[list[str]], tuple[np.ndarray, np.ndarray]], max_words: int = 1_000_000,
+                 at_once: int = 20_000):
+        self.encode, self.max_words, self.at_once = encode, max_words, at_once
         self.forget()
 
     def forget(self) -> None:
-        self.known: dict[str, int] = {}
-        self.ids = np.zeros(0, np.int32)
-        self.first = np.zeros(0, np.int64)
-        self.count = np.zeros(0, np.int64)
+        self.known = pa.array([], pa.string())
+        self.ids, self.first, self.count = (np.zeros(0, np.int32) for _ in range(3))
 
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the number of ids of each."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary.to_pylist()
+        distinct = coded.dictionary
         if len(self.known) > self.max_words:
             self.forget()
-        new = [w for w in distinct if w not in self.known]
-        if new:
-            ids, count = self.encode(new)
-            self.known.update(zip(new, range(len(self.known), len(self.known) + len(new))))
-            self.first = np.concatenate([self.first, len(self.ids) + np.cumsum(count) - count])
+        place = pc.index_in(distinct, value_set=self.known)
+        new, at = distinct.filter(place.is_null()), place.fill_null(-1).to_numpy().copy()
+        if len(new):
+            at[at < 0] = np.arange(len(self.known), len(self.known) + len(new))
+            found = [self.encode(new[i:i + self.at_once].to_pylist()) for i in range(0, len(new), self.at_once)]
+            count = np.concatenate([c for _, c in found]).astype(np.int32)
+            self.first = np.concatenate([self.first, (len(self.ids) + np.cumsum(count) - count).astype(np.int32)])
             self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, ids.astype(np.int32)])
-        at = np.fromiter(map(self.known.__getitem__, distinct), np.int64, len(distinct))
+            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in found)])
+            self.known = pa.concat_arrays([self.known, new])
         at = at[coded.indices.to_numpy()] if len(at) else at
         count = self.count[at]
         ends = np.cumsum(count)
@@ -56,3 +58,11 @@ def per_text(offsets: np.ndarray, count: np.ndarray) -> np.ndarray:
     """Where each text's ids begin and end, from where its words do and the words' id counts."""
     total = np.concatenate([[0], np.cumsum(count)])
     return total[offsets - offsets[0]]
+
+
+def slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts with about ``max_bytes`` bytes of ``text`` each."""
+    part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // max_bytes
+    edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
+    for a, b in zip(edges, edges[1:]):
+        yield batch.slice(a, b - a)
