@@ -10,6 +10,7 @@ their ids.
 from __future__ import annotations
 
 import hashlib
+import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
@@ -66,6 +67,7 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks take all cores already
         if key not in _encoders:
             _encoders[key] = WordEncoder(shared.value)
         for batch in chain.from_iterable(map(slices, rows)):
