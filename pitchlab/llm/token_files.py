@@ -52,6 +52,14 @@ class WordEncoder:
 _encoders: dict[str, WordEncoder] = {}  # of this Python worker, by the tokenizer file's hash
 
 
+def _encoder(key: str, tokenizer_json: str) -> WordEncoder:
+    """This worker's encoder, which keeps its words from task to task."""
+    os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks take all cores already
+    if key not in _encoders:
+        _encoders[key] = WordEncoder(tokenizer_json)
+    return _encoders[key]
+
+
 def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: int, id_col: str = "doc_id",
                       text_col: str = "text", row_group_bytes: int = ROW_GROUP_BYTES,
                       page_bytes: int = PAGE_BYTES) -> None:
@@ -67,11 +75,9 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
     shared = docs.sparkSession.sparkContext.broadcast(content)
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # tasks take all cores already
-        if key not in _encoders:
-            _encoders[key] = WordEncoder(shared.value)
+        encoder = _encoder(key, shared.value)
         for batch in chain.from_iterable(map(slices, rows)):
-            ids = _encoders[key].encode(batch["text"], end_id)
+            ids = encoder.encode(batch["text"], end_id)
             yield pa.record_batch({"id": batch["id"], "n_tokens": pc.list_value_length(ids), "token_ids": ids})
 
     texts = rows_with_id(docs, id_col, text=F.coalesce(docs[text_col].cast("string"), F.lit("")))
