@@ -71,6 +71,15 @@ def _q(body: str) -> str:
     return BASE + body
 
 
+def _current(body: str) -> str:
+    """Like ``_q``, over the current version of each pitch."""
+    return BASE.replace("FROM pitch_feed f LEFT JOIN", "FROM cur f LEFT JOIN").replace(
+        "WITH lk AS", """WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY PitchUID
+  ORDER BY ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC) AS rn
+  FROM pitch_feed) WHERE rn = 1),
+lk AS""", 1) + body
+
+
 PREPARED_PITCHES = _q("SELECT * FROM prep")
 
 TEAM_NAMES = _q("""SELECT f.pitch_id, f.PitcherTeam, coalesce(lk.team_name, f.PitcherTeam) AS team
@@ -476,7 +485,7 @@ SELECT {_GAME_KEYS}, pitches, g_pa AS pa, g_ab AS ab, {rr("g_outs::DOUBLE / 3",
   {_ZONE_RATES}, g_fps AS first_pitch_strikes, g_fp AS first_pitches,
   {rr(div("g_fps", "g_fp") + " * 100", 1)} AS first_pitch_strike_pct FROM a""")
 
-RELEASE_DRIFT_BY_GAME = _q(""", d AS (SELECT team, Pitcher, game_date, count(*) AS pitches,
+RELEASE_DRIFT_BY_GAME = _current(""", d AS (SELECT team, Pitcher, game_date, count(*) AS pitches,
   count(RelHeight) AS nh, sum(RelHeight::DECIMAL(30,6)) AS sh, count(RelSide) AS ns, sum(RelSide::DECIMAL(30,6)) AS ss
   FROM rep GROUP BY ALL),
 m AS (SELECT *, sh::DOUBLE / nullif(nh, 0) AS release_height, ss::DOUBLE / nullif(ns, 0) AS release_side,
@@ -486,22 +495,21 @@ m AS (SELECT *, sh::DOUBLE / nullif(nh, 0) AS release_height, ss::DOUBLE / nulli
 SELECT team, Pitcher, game_date, pitches, release_height, release_side,
   release_height - season_h AS height_drift, release_side - season_s AS side_drift FROM m""")
 
-ROLLING_VELOCITY_ALERT = _q(f""", d AS (SELECT team, Pitcher, game_date, count(*) AS fastballs,
+# The sums are whole millionths, so that the quotients are the doubles nearest to the exact means.
+ROLLING_VELOCITY_ALERT = _current(f""", d AS (SELECT team, Pitcher, game_date, count(*) AS fastballs,
   sum(RelSpeed::DECIMAL(30,6)) AS s FROM rep WHERE pitch_type = 'Fastball' AND RelSpeed IS NOT NULL GROUP BY ALL),
 m AS (SELECT team, Pitcher, game_date, fastballs,
-  (sum(s) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))::DOUBLE
-    / sum(fastballs) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW) AS r,
-  (sum(s) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))::DOUBLE
-    / sum(fastballs) OVER (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS t
-  FROM d)
+  round((sum(s) OVER recent)::DOUBLE * 1e6) / (sum(fastballs) OVER recent * 1e6) AS r,
+  round((sum(s) OVER to_date)::DOUBLE * 1e6) / (sum(fastballs) OVER to_date * 1e6) AS t
+  FROM d WINDOW recent AS (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN 2 PRECEDING AND CURRENT ROW),
+    to_date AS (PARTITION BY team, Pitcher ORDER BY game_date ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW))
 SELECT team, Pitcher, game_date, fastballs, {rr("r", 1)} AS recent_velocity, {rr("t", 1)} AS season_velocity,
   t - r >= 1.5 AS alert FROM m""")
 
-VELOCITY_BY_INNING = _q(f""", fb AS (SELECT * FROM rep WHERE pitch_type = 'Fastball' AND Inning IS NOT NULL),
-o AS (SELECT fb.*, Inning - min(Inning) OVER (PARTITION BY team, Pitcher, GameID) + 1 AS outing_inning FROM fb)
+VELOCITY_BY_INNING = _q(f""", o AS (SELECT rep.*, Inning - min(Inning) OVER (PARTITION BY team, Pitcher, GameID) + 1 AS outing_inning FROM rep)
 SELECT team, Pitcher, outing_inning::INT AS outing_inning, count(*) AS fastballs,
   {rr(mean("RelSpeed"), 1)} AS avg_velocity, {rr(mean("SpinRate"), 1)} AS avg_spin_rate
-FROM o GROUP BY ALL""")
+FROM o WHERE pitch_type = 'Fastball' AND Inning IS NOT NULL GROUP BY ALL""")
 
 ZONE_PROFILE_BY_COUNT = _q(f"""SELECT team, Pitcher, Balls, Strikes, count(*) AS pitches,
   count({ZONE}) AS located, count_if({ZONE}) AS in_zone, count_if({SWING} AND NOT {ZONE}) AS chases,
@@ -516,24 +524,23 @@ PITCHER_SELECTION = _q(""", first AS (SELECT team, Pitcher FROM prep ORDER BY pi
 SELECT p.pitch_id, p.team, p.Pitcher, p.pitch_type, p.BatterSide, p.game_date FROM prep p, first f
 WHERE p.team = f.team AND p.Pitcher = f.Pitcher AND p.game_date BETWEEN DATE '2024-06-01' AND current_date""")
 
-FIRST_TIME_THROUGH_ORDER = _q(""", pa AS (SELECT team, Pitcher, GameID, BatterId, Inning, TopBottom, PAofInning,
+FIRST_TIME_THROUGH_ORDER = _current(""", pa AS (SELECT team, Pitcher, GameID, BatterId, Inning, TopBottom, PAofInning,
   min(pitch_id) AS first_id, count(*) AS n, count(*) FILTER (WHERE PlayResult IN ('Single', 'Double', 'Triple', 'HomeRun')) AS h,
   count(*) FILTER (WHERE KorBB = 'Strikeout') AS k, count(*) FILTER (WHERE KorBB = 'Walk') AS bb
   FROM rep WHERE BatterId IS NOT NULL AND Inning IS NOT NULL AND PAofInning IS NOT NULL GROUP BY ALL),
-t AS (SELECT *, row_number() OVER (PARTITION BY team, Pitcher, GameID, BatterId ORDER BY first_id)::INT AS times_through FROM pa)
+t AS (SELECT *, row_number() OVER (PARTITION BY team, Pitcher, GameID, BatterId
+  ORDER BY Inning, PAofInning, first_id)::INT AS times_through FROM pa)
 SELECT team, Pitcher, times_through, count(*) AS plate_appearances, sum(n)::BIGINT AS pitches,
   sum(h)::BIGINT AS hits, sum(k)::BIGINT AS strikeouts, sum(bb)::BIGINT AS walks FROM t GROUP BY ALL""")
 
-PITCH_SEQUENCING = _q("").replace("FROM pitch_feed f LEFT JOIN", "FROM cur f LEFT JOIN").replace(
-    "WITH lk AS", f"""WITH cur AS (SELECT * EXCLUDE (rn) FROM (SELECT *, row_number() OVER (PARTITION BY PitchUID
-  ORDER BY ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC) AS rn
-  FROM pitch_feed) WHERE rn = 1),
-lk AS""", 1) + f""", s AS (SELECT team, Pitcher, pitch_type,
-  lag(pitch_type) OVER (PARTITION BY team, Pitcher, GameID, Inning, TopBottom, PAofInning, BatterId
-                        ORDER BY PitchofPA ASC NULLS LAST, pitch_id) AS previous_type
-  FROM rep WHERE Inning IS NOT NULL AND PAofInning IS NOT NULL AND BatterId IS NOT NULL AND GameID IS NOT NULL),
-c AS (SELECT team, Pitcher, previous_type, pitch_type, count(*) AS pairs FROM s WHERE previous_type IS NOT NULL GROUP BY ALL)
-SELECT *, {rr("pairs::DOUBLE / sum(pairs) OVER (PARTITION BY team, Pitcher, previous_type) * 100", 1)} AS share_pct FROM c"""
+PITCH_SEQUENCING = _current(f""", s AS (SELECT team, Pitcher, pitch_type, PitchofPA,
+  lag(pitch_type) OVER w AS previous_type, lag(PitchofPA) OVER w AS previous_place
+  FROM rep WHERE Inning IS NOT NULL AND PAofInning IS NOT NULL AND BatterId IS NOT NULL AND GameID IS NOT NULL
+  WINDOW w AS (PARTITION BY team, Pitcher, GameID, Inning, TopBottom, PAofInning, BatterId
+               ORDER BY PitchofPA ASC NULLS LAST, pitch_id)),
+c AS (SELECT team, Pitcher, previous_type, pitch_type, count(*) AS pairs FROM s
+  WHERE PitchofPA = previous_place + 1 GROUP BY ALL)
+SELECT *, {rr("pairs::DOUBLE / sum(pairs) OVER (PARTITION BY team, Pitcher, previous_type) * 100", 1)} AS share_pct FROM c""")
 
 # --- feed quality -------------------------------------------------------------------------
 

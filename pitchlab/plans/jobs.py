@@ -477,11 +477,17 @@ def dashboard_refresh(spark: SparkSession, table_dir: str) -> DataFrame:
 
 # --- season trends ---------------------------------------------------------------------------
 
+def _current_rows(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The report rows of the current version of each pitch."""
+    current = feed.latest_versions(tables.pitch_feed(spark, table_dir))
+    return report_rows(current, tables.teams(spark, table_dir))
+
+
 def release_drift_by_game(spark: SparkSession, table_dir: str) -> DataFrame:
     """Per pitcher and game date, release point means and their drift from the season means."""
     from pitchlab.operators import trends
 
-    return trends.release_drift_by_game(_rows(spark, table_dir))
+    return trends.release_drift_by_game(_current_rows(spark, table_dir))
 
 
 def rolling_velocity_alert(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -489,7 +495,7 @@ def rolling_velocity_alert(spark: SparkSession, table_dir: str) -> DataFrame:
     when it fell 1.5 mph or more."""
     from pitchlab.operators import trends
 
-    return trends.rolling_velocity_alert(_rows(spark, table_dir))
+    return trends.rolling_velocity_alert(_current_rows(spark, table_dir))
 
 
 def pitch_shape_summary(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -528,7 +534,7 @@ def first_time_through_order(spark: SparkSession, table_dir: str) -> DataFrame:
     pitches, hits, strikeouts and walks."""
     from pitchlab.operators import trends
 
-    return trends.first_time_through_order(_rows(spark, table_dir))
+    return trends.first_time_through_order(_current_rows(spark, table_dir))
 
 
 def pitch_sequencing(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -536,5 +542,4 @@ def pitch_sequencing(spark: SparkSession, table_dir: str) -> DataFrame:
     current version of each pitch."""
     from pitchlab.operators import trends
 
-    current = feed.latest_versions(tables.pitch_feed(spark, table_dir))
-    return trends.pitch_sequencing(report_rows(current, tables.teams(spark, table_dir)))
+    return trends.pitch_sequencing(_current_rows(spark, table_dir))
