@@ -53,7 +53,7 @@ def pick_lists(feed: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
 
 def as_json_rows(views: dict[str, DataFrame]) -> DataFrame:
     """All views in one frame: the view's name and each row as JSON text."""
-    parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns)).alias("row"))
+    parts = [df.select(F.lit(name).alias("view"), F.to_json(F.struct(*df.columns), {"ignoreNullFields": "false"}).alias("row"))
              for name, df in views.items()]
     out = parts[0]
     for p in parts[1:]:
