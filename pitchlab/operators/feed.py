@@ -176,14 +176,12 @@ def quarantined_rows(feed: DataFrame) -> DataFrame:
     return feed.withColumn("reason", quarantine_reason()).filter(F.col("reason").isNotNull())
 
 
-def pitch_quarantine(feed: DataFrame) -> DataFrame:
-    return quarantined_rows(feed).select("pitch_id", "source_file", "ingested_at", "reason")
-
-
-def write_quarantine(feed: DataFrame, path: str) -> None:
-    """Writes the set-aside rows with every original column, partitioned by reason, to a
-    new table at ``path``."""
-    quarantined_rows(feed).write.mode("errorifexists").partitionBy("reason").parquet(path)
+def write_quarantine(feed: DataFrame, path: str) -> DataFrame:
+    """Writes the set-aside rows with every original column and the reason to a new table at
+    ``path`` and returns that table."""
+    rows = quarantined_rows(feed)
+    rows.write.mode("errorifexists").parquet(path)
+    return feed.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def finite_feed(feed: DataFrame) -> DataFrame:

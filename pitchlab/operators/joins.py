@@ -10,27 +10,12 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 
 
-# Row counts of reference tables already checked in this process, by the table's plan.
-_checked_rows: dict[tuple[str, int], int] = {}
-
-
-def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS,
-                       remember: bool = False) -> DataFrame:
+def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """``df`` marked for broadcast when it has at most ``max_rows`` rows, else unchanged.
 
-    Counting runs a small job over an already reduced table (a lookup or a per-group
-    aggregate), which proves the size bound before any executor is asked to hold it. With
-    ``remember``, the count of a reference table is kept for the session and reused by later
-    plans over the same table; it only chooses between broadcast and shuffle, never the
-    result.
+    Counting runs a small job over an already reduced table (a per-group aggregate),
+    which proves the size bound before any executor is asked to hold it.
     """
-    if remember:
-        key = (df.sparkSession.sparkContext.applicationId, df.semanticHash())
-        if key not in _checked_rows:
-            _checked_rows[key] = df.count()
-        rows = _checked_rows[key]
-    else:
-        rows = df.count()
-    if rows <= max_rows:
+    if df.count() <= max_rows:
         return F.broadcast(df)
     return df

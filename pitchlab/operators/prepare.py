@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions.expr import finite
 from pitchlab.functions.pitch import game_date, is_typed, pitch_type
-from pitchlab.operators.joins import MAX_BROADCAST_ROWS, broadcast_if_small
 from pitchlab.sources.tables import DOUBLE_COLUMNS, FEED_NAMES
 
 
@@ -21,15 +20,13 @@ from pitchlab.sources.tables import DOUBLE_COLUMNS, FEED_NAMES
 PREPARED_FEED_COLUMNS = [c for c in FEED_NAMES if c not in ("pitch_id", "Date", "AutoPitchType")]
 
 
-def team_lookup(teams: DataFrame, max_broadcast_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+def team_lookup(teams: DataFrame) -> DataFrame:
     """One row per team code with its display name, ready to be joined.
 
     Codes are unique in the store; grouping keeps a join from ever multiplying rows even
-    so. The lookup is broadcast only after its size has been counted, so its growth with
-    the league cannot overwhelm the executors; past the limit the join shuffles instead.
+    so. Spark broadcasts the lookup while it is below the session's broadcast threshold.
     """
-    lookup = teams.groupBy("team_code").agg(F.min("team_name").alias("team_name"))
-    return broadcast_if_small(lookup, max_broadcast_rows, remember=True)
+    return teams.groupBy("team_code").agg(F.min("team_name").alias("team_name"))
 
 
 def _join_name(df: DataFrame, lookup: DataFrame, code_col: str, alias: str) -> DataFrame:

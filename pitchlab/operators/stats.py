@@ -27,7 +27,6 @@ from pitchlab.functions.expr import (
     z,
     zsum,
 )
-from pitchlab.operators.joins import broadcast_if_small
 from pitchlab.functions.pitch import (
     BALL_IN_PLAY_TYPES,
     HIT_RESULTS,
@@ -531,7 +530,6 @@ def roster_attributed_lines(rows: DataFrame, pitchers: DataFrame) -> DataFrame:
         ).alias("_until"),
         F.col("team_code").alias("roster_team"),
     )
-    stints = broadcast_if_small(stints)
     known = rows.filter(F.col("PitcherId").isNotNull())
     cond = (
         (known["PitcherId"] == stints["_pid"])

@@ -390,8 +390,14 @@ def roster_attributed_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 # --- feed quality ----------------------------------------------------------------------------
 
 def latest_pitch_versions(spark: SparkSession, table_dir: str) -> DataFrame:
-    """One current row per pitch: latest landing, then verified, then larger pitch id."""
-    return feed.latest_versions(tables.pitch_feed(spark, table_dir))
+    """One current row per pitch: latest landing, then verified, then larger pitch id; read
+    from a pitch table under the shared folder into which the feed is merged."""
+    from pitchlab.session import work_dir
+    from pitchlab.streaming import merge
+
+    path = work_dir(spark, "pitches")
+    merge.upsert_latest(tables.pitch_feed(spark, table_dir), path)
+    return merge.read_merged(spark, path)
 
 
 def duplicate_delivery_report(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -428,8 +434,12 @@ def pitcher_name_conflicts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def pitch_quarantine(spark: SparkSession, table_dir: str) -> DataFrame:
-    """Feed rows set aside (unreadable date, then missing type) with the reason."""
-    return feed.pitch_quarantine(tables.pitch_feed(spark, table_dir))
+    """Feed rows set aside (unreadable date, then missing type) with the reason; read from a
+    quarantine table under the shared folder, which keeps every column of theirs."""
+    from pitchlab.session import work_dir
+
+    table = feed.write_quarantine(tables.pitch_feed(spark, table_dir), work_dir(spark, "quarantine"))
+    return table.select("pitch_id", "source_file", "ingested_at", "reason")
 
 
 # --- learned views ---------------------------------------------------------------------------

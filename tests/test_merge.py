@@ -3,10 +3,11 @@ same table as merging everything at once."""
 
 from __future__ import annotations
 
+import pytest
 from pyspark.sql import functions as F
 
-from pitchlab.operators.feed import latest_versions
-from pitchlab.streaming.merge import read_merged, upsert_latest
+from pitchlab.operators.feed import latest_versions, quarantined_rows, write_quarantine
+from pitchlab.streaming.merge import compact, read_merged, upsert_latest
 
 
 def _same(a, b):
@@ -19,13 +20,45 @@ def test_upsert_in_batches_equals_full_merge(spark, data_root, tmp_path):
     table = str(tmp_path / "current")
     # Batches in reverse landing order, each a slice of pitch ids.
     for k in (2, 1, 0):
-        upsert_latest(spark, feed.filter(F.pmod("pitch_id", F.lit(3)) == k), table, buckets=4)
+        upsert_latest(feed.filter(F.pmod("pitch_id", F.lit(3)) == k), table)
     got = read_merged(spark, table)
     assert got.count() == feed.select("PitchUID").distinct().count()
     assert _same(got, want)
     # Applying everything again changes nothing.
-    upsert_latest(spark, feed, table, buckets=4)
+    upsert_latest(feed, table)
     assert _same(read_merged(spark, table), want)
+    # A compacted table holds the same rows, each once, and takes further batches.
+    smaller = str(tmp_path / "compacted")
+    compact(spark, table, smaller)
+    assert spark.read.parquet(smaller).count() == want.count()
+    upsert_latest(feed, smaller)
+    assert _same(read_merged(spark, smaller), want)
+
+
+def test_interrupted_batch_loses_nothing(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/sf0.001/pitch_feed.parquet")
+    table = str(tmp_path / "current")
+    first = feed.filter(F.pmod("pitch_id", F.lit(2)) == 0)
+    upsert_latest(first, table)
+    # The second batch fails at one of its rows, after others were written.
+    last = feed.agg(F.max("pitch_id")).first()[0]
+    failing = feed.repartition(4).withColumn(
+        "Notes", F.when(F.col("pitch_id") == last, F.raise_error(F.lit("stopped"))).otherwise(F.col("Notes")))
+    with pytest.raises(Exception, match="stopped"):
+        upsert_latest(failing, table)
+    assert _same(read_merged(spark, table), latest_versions(first))
+    upsert_latest(feed, table)
+    assert _same(read_merged(spark, table), latest_versions(feed))
+
+
+def test_quarantine_keeps_every_column(spark, data_root, tmp_path):
+    feed = spark.read.parquet(f"{data_root}/odd/pitch_feed.parquet")
+    table = write_quarantine(feed, str(tmp_path / "quarantine"))
+    assert table.columns == [*feed.columns, "reason"]
+    assert table.count() > 0
+    assert _same(table, quarantined_rows(feed))
+    none = write_quarantine(feed.limit(0), str(tmp_path / "empty"))
+    assert none.columns == table.columns and none.count() == 0
 
 
 def test_merge_of_own_output_is_stable(spark, data_root):
