@@ -3,8 +3,9 @@
 Vectors with the same label are dealt to shards of bounded size. Each shard is indexed by a
 hierarchical navigable small-world graph, and every vector of the label is looked up in every
 shard. A search widens its beam while all it holds are links, and also until an audit against an
-exact comparison finds enough of the links. Every link found is verified by its cosine in double
-precision. Tasks return counts and just the links that connect their vectors, never all pairs.
+exact comparison finds enough of the links; instead of a wide beam, all members are compared. Every
+link found is verified by its cosine in double precision. Tasks return counts and just the links
+that connect their vectors, never all pairs.
 """
 
 from __future__ import annotations
@@ -22,7 +23,9 @@ SHARD_ROWS = 8192
 QUERY_ROWS = 65_536
 SEARCH_ROWS = 512
 FIRST_BEAM = 32
-AUDIT_SHARE = 0.02
+AUDIT_STEP = 50
+AUDIT_LINKED = 50
+WIDE_SHARE = 1 / 16  # a beam of this share of a shard takes longer than comparing all of it
 MIN_RECALL = 0.99
 ROUNDING = 1e-4  # how far a cosine of float32 vectors may be off
 
@@ -50,33 +53,57 @@ def connecting(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     return nodes[inner], nodes[label[inner]]
 
 
-def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float,
-                min_recall: float = MIN_RECALL) -> tuple[np.ndarray, np.ndarray]:
-    """Pairs (query, member) by row number whose cosine is at least ``threshold``.
+def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float, min_recall: float = MIN_RECALL,
+                own: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (query, member) by row number whose cosine is at least ``threshold``. ``own`` holds
+    each query's own row number among the members, or -1; a query isn't paired with itself.
 
     The graph proposes the pairs. After each search, the links of every fiftieth query are
-    compared with all members; while fewer than ``min_recall`` of them are found, the beam of all
-    queries doubles, in the end up to the whole shard.
+    compared with all members, or of more queries if few of those have links. While less than
+    ``min_recall`` of a query's links are found on average, the beam of all queries doubles. In
+    place of a wide beam, all members are compared, which also finds what no link leads to.
     """
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
     members, queries = unit(members.astype(float)), unit(queries.astype(float))
+    own = np.full(len(queries), -1) if own is None else own
+
+    def compare(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        found = []
+        for part in np.array_split(rows, len(rows) // SEARCH_ROWS + 1):
+            of, b = np.nonzero(queries[part] @ members.T >= threshold)
+            other = own[part[of]] != b
+            found.append((part[of[other]], b[other]))
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    wide = lambda beam: beam >= WIDE_SHARE * len(members)
+    step = AUDIT_STEP
+    while True:
+        audited = np.arange(0, len(queries), step)
+        a, b = compare(audited)
+        if step == 1:
+            return a, b
+        wanted = np.bincount(a, minlength=len(queries))
+        linked = np.flatnonzero(wanted)
+        if len(linked) >= AUDIT_LINKED:
+            break
+        step //= 2
+
     coarse = queries.astype(np.float32)
     graph = SmallWorld(members.astype(np.float32))
-    audited = np.arange(0, len(queries), round(1 / AUDIT_SHARE))
-    wanted = np.concatenate([
-        (queries[part] @ members.T >= threshold).sum(1) for part in np.array_split(audited, len(audited) // 512 + 1)])
 
     def search(rows: np.ndarray, beam: int) -> tuple[np.ndarray, np.ndarray]:
+        if wide(beam):
+            return compare(rows)
         found = []
         step = max(16, SEARCH_ROWS * FIRST_BEAM // beam)
         for part in np.array_split(rows, len(rows) // step + 1):
-            nodes, near = graph.search(coarse[part], min(beam, len(members)))
+            nodes, near = graph.search(coarse[part], beam)
             likely = near >= threshold - ROUNDING
             # If even the last one held is a link, there may be more.
-            full = likely[:, -1] & (beam < len(members))
+            full = likely[:, -1]
             of, place = np.nonzero(likely & ~full[:, None])
             a, b = part[of], nodes[of, place].astype(np.int64)
-            exact = np.einsum("pd,pd->p", queries[a], members[b]) >= threshold
+            exact = (np.einsum("pd,pd->p", queries[a], members[b]) >= threshold) & (own[a] != b)
             found.append((a[exact], b[exact]))
             if full.any():
                 found.append(search(part[full], beam * 4))
@@ -85,8 +112,8 @@ def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float,
     beam = FIRST_BEAM
     while True:
         a, b = search(np.arange(len(queries)), beam)
-        got = np.bincount(a, minlength=len(queries))[audited]
-        if got.sum() >= min_recall * wanted.sum() or beam >= len(members):
+        got = np.bincount(a, minlength=len(queries))
+        if wide(beam) or (got[linked] / wanted[linked]).mean() >= min_recall:
             return a, b
         beam *= 2
 
@@ -123,10 +150,9 @@ def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str =
         inside, asked = group[group["member"]], group[~group["member"]]
         if not len(inside) or not len(asked):
             return pd.DataFrame({"a": [], "b": [], "links": []})
-        a, b = shard_links(np.stack(inside["vector"]), np.stack(asked["vector"]), threshold)
         ids, others = asked["id"].to_numpy(), inside["id"].to_numpy()
-        other = ids[a] != others[b]
-        a, b = a[other], b[other]
+        own = pd.Index(others).get_indexer(ids)
+        a, b = shard_links(np.stack(inside["vector"]), np.stack(asked["vector"]), threshold, own=own)
         links = np.bincount(a, inside["copies"].to_numpy()[b], len(ids)).astype(np.int64)
         node, root = connecting(ids[a], others[b])
         counted = pd.DataFrame({"a": ids, "b": ids, "links": links})

@@ -138,6 +138,29 @@ def test_vector_links_match_all_pairs(spark, shard_rows, query_rows):
     assert embedding_dedup.linked_vectors(table.limit(0)).count() == 0
 
 
+def test_links_of_small_groups_are_found_beside_a_large_one(monkeypatch):
+    """A graph in which nothing leads to the small groups must not hide their links."""
+    draw = np.random.default_rng(4)
+    centres = draw.standard_normal((201, 16))
+    group = np.concatenate([np.zeros(600, int), np.repeat(np.arange(1, 201), 2)])
+    vectors = centres[group] + 0.05 * draw.standard_normal((len(group), 16))
+
+    class LargeGroupOnly:
+        def __init__(self, vectors):
+            self.vectors = vectors
+
+        def search(self, queries, beam):
+            near = queries @ self.vectors.T
+            near[(near < 0.9999) & (group > 0)] = -1
+            nodes = np.argsort(-near, 1)[:, :beam]
+            return nodes, np.take_along_axis(near, nodes, 1)
+
+    monkeypatch.setattr(embedding_dedup, "SmallWorld", LargeGroupOnly)
+    a, b = embedding_dedup.shard_links(vectors, vectors, 0.93)
+    unit = vectors / np.linalg.norm(vectors, axis=1)[:, None]
+    assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(unit @ unit.T >= 0.93))))
+
+
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
 def test_embedding_groups_match_all_pairs(spark, data_root, store):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/{store}/embeddings.parquet").select(
