@@ -15,8 +15,12 @@ from pitchlab.llm.frames import stored, without_ids
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language is undetermined."""
-    found = language_id.label_languages(docs, language_id.fit(docs))
+    """Drops documents without any letter, whose language is undetermined. If no document is
+    labelled, languages can't be told apart, but all texts with a letter stay."""
+    network = language_id.fit(docs)
+    if network is None:
+        return docs.where(F.col("doc_id").isNull() | language_id.has_letter(F.col("text").cast("string")))
+    found = language_id.label_languages(docs, network)
     return without_ids(docs, "doc_id", found.where(F.col("lang") == language_id.UNKNOWN).select("id"))
 
 

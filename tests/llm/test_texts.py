@@ -10,6 +10,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from pitchlab.llm import jobs, language_id, sentencepiece_tokens, substring_dedup, token_files, warc
 from pitchlab.llm.reference_sql import PAGE_ARCHIVE
 from tests.compare import assert_same_rows
@@ -126,6 +127,13 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang"] for r in language_id.label_languages(docs, None).collect()} == {"und"}
 
 
+def test_unlabelled_documents_with_letters_stay(spark):
+    docs = documents(spark, [(1, "one two"), (2, None), (3, ""), (4, "12 - 3!"), (5, "漢字"), (None, "12")])
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert left.schema == docs.schema
+    assert {r["doc_id"] for r in left.collect()} == {None, 1, 5}
+
+
 def test_gradients_match_small_steps():
     """Backpropagation through time against the loss's change when single weights move."""
     import numpy as np
