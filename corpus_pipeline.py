@@ -11,17 +11,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm import exact_dedup, jobs, language_id, mixing, sentencepiece_tokens, simhash
-from pitchlab.llm.frames import stored, without_ids
+from pitchlab.llm.frames import stored, without_rows
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
     """Drops documents without any letter, whose language is undetermined. If no document is
     labelled, languages can't be told apart, but all texts with a letter stay."""
     network = language_id.fit(docs)
+    readable = language_id.has_letter(docs["text"].cast("string"))
     if network is None:
-        return docs.where(F.col("doc_id").isNull() | language_id.has_letter(F.col("text").cast("string")))
+        return docs.where(docs["doc_id"].isNull() | readable)
     found = language_id.label_languages(docs, network)
-    return without_ids(docs, "doc_id", found.where(F.col("lang") == language_id.UNKNOWN).select("id"))
+    unknown = found.where(F.col("lang") == language_id.UNKNOWN).select("id", F.lit(False))
+    return without_rows(docs, "doc_id", readable, unknown)
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:

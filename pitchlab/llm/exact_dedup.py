@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.llm.frames import rows_with_id, stored, without_ids
+from pitchlab.llm.frames import chosen_rows, rows_with_id, stored
 
 PREFIX_CHARS = 256
 # Bits of the bitmap that marks shared keys, as a power of two: 2^24 bits are 2 MB.
@@ -83,6 +83,8 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each group of equal texts: the one with the largest id.
-    Rows without an id stay."""
-    groups = duplicate_groups(docs, id_col, text_col)
-    return without_ids(docs, id_col, groups.where("id <> keep_id").select("id"))
+    Rows that repeat an id are judged by their own texts. Rows without an id stay."""
+    groups = duplicate_groups(docs, id_col, text_col).where("group_size > 1")
+    digest = F.sha2(F.coalesce(docs[text_col].cast("string"), F.lit("")), 256)
+    return chosen_rows(docs, id_col, digest, groups.select(
+        "id", F.col("sha256").alias("key"), (F.col("id") == F.col("keep_id")).alias("kept")))

@@ -34,8 +34,22 @@ def rows_with_id(df: DataFrame, id_col: str, **columns: str | Column) -> DataFra
     return df.where(df[id_col].isNotNull()).select(df[id_col].cast("long").alias("id"), *picked)
 
 
-def without_ids(df: DataFrame, id_col: str, dropped: DataFrame) -> DataFrame:
-    """``df`` without the rows whose id is in the only column of ``dropped``."""
-    key = unused(df, "dropped_id")
-    gone = dropped.toDF(key)
-    return df.join(gone, df[id_col] == gone[key], "left_anti")
+def without_rows(df: DataFrame, id_col: str, key: Column, dropped: DataFrame) -> DataFrame:
+    """``df`` without the rows whose id and ``key`` are together in ``dropped`` (id, key)."""
+    names = unused(df, "dropped_id"), unused(df, "dropped_key")
+    gone = dropped.toDF(*names)
+    return df.join(gone, (df[id_col] == gone[names[0]]) & (key == gone[names[1]]), "left_anti")
+
+
+def chosen_rows(df: DataFrame, id_col: str, key: Column, rows: DataFrame) -> DataFrame:
+    """``df`` without the rows that ``rows`` (id, key, kept; one for each row of ``df`` that is
+    judged) doesn't keep, and with one of those that are kept and have the same id and key."""
+    counted = stored(rows.groupBy("id", "key", "kept").agg(F.count(F.lit(1)).alias("rows")), "judged-rows")
+    left = without_rows(df, id_col, key, counted.where("not kept").select("id", "key"))
+    repeated = counted.where("kept and rows > 1").select("id", "key")
+    if repeated.isEmpty():
+        return left
+    names = unused(df, "repeated_id"), unused(df, "repeated_key")
+    again = repeated.toDF(*names)
+    once = df.join(again, (df[id_col] == again[names[0]]) & (key == again[names[1]])).dropDuplicates(list(names))
+    return without_rows(left, id_col, key, repeated).union(once.select(*df.columns))

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pitchlab.llm.components import connected_components
-from pitchlab.llm.frames import rows_with_id, stored, without_ids
+from pitchlab.llm.frames import chosen_rows, rows_with_id, stored
 
 BITS = 64
 SEED = 42
@@ -48,18 +48,25 @@ def fingerprint(text: bytes | None, shingle_words: int = 4) -> int:
     return int(np.packbits(counts * 2 > len(hashes), bitorder="little").view("<u8")[0])
 
 
+def text_hash(text: Column) -> Column:
+    """Tells apart different texts of rows that repeat an id."""
+    return F.xxhash64(text.cast("string"))
+
+
 def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  shingle_words: int = 4) -> DataFrame:
-    """``id`` and ``fingerprint`` (long, the 64 bits in two's complement) of every row with an id."""
+    """``id``, ``text_hash`` (see :func:`text_hash`) and ``fingerprint`` (long, the 64 bits in two's
+    complement) of every row with an id."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in rows:
             prints = [fingerprint(t.as_py(), shingle_words) for t in batch["text"]]
-            yield pa.record_batch({"id": batch["id"],
+            yield pa.record_batch({"id": batch["id"], "text_hash": batch["text_hash"],
                                    "fingerprint": pa.array(np.array(prints, np.uint64).view(np.int64))})
 
-    texts = rows_with_id(docs, id_col, text=docs[text_col].cast("string").cast("binary"))
-    return texts.mapInArrow(batches, "id long, fingerprint long")
+    texts = rows_with_id(docs, id_col, text=docs[text_col].cast("string").cast("binary"),
+                         text_hash=text_hash(docs[text_col]))
+    return texts.mapInArrow(batches, "id long, text_hash long, fingerprint long")
 
 
 def segment_masks(max_bits: int) -> list[int]:
@@ -106,25 +113,33 @@ def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """Groups of near-duplicate documents: ``id``, ``fingerprint`` (long) and ``component_id``, the
-    smallest id reachable over links of at most ``max_bits`` differing bits (its own if none).
+    """Groups of near-duplicate documents: ``id``, ``text_hash``, ``fingerprint`` (long),
+    ``component_id``, the smallest id reachable over links of at most ``max_bits`` differing bits
+    (its own if none), and ``kept``, whether the row has the group's first id and text.
 
     Null and empty texts have fingerprint 0 and are linked like any other. Rows without an id
-    are left out; a repeated row is listed as often as it occurs. An empty table gives an empty
-    result.
+    are left out; a repeated row is listed as often as it occurs, and different texts of one id
+    are not linked by it. An empty table gives an empty result.
     """
     prints = stored(fingerprints(docs, id_col, text_col, shingle_words), "fingerprints")
     # One row per fingerprint: equal ones are linked without pairing them.
-    distinct = stored(prints.groupBy("fingerprint").agg(F.min("id").alias("id")), "distinct-fingerprints")
-    groups = connected_components(close_pairs(distinct, max_bits))
-    named = stored(distinct.join(groups, "id", "left").select(
-        "fingerprint", F.coalesce("component_id", "id").alias("component_id")), "named-fingerprints")
-    return prints.join(named, "fingerprint").select("id", "fingerprint", "component_id")
+    first = F.min(F.struct("id", "text_hash")).alias("first")
+    distinct = stored(prints.groupBy("fingerprint").agg(first), "distinct-fingerprints")
+    links = close_pairs(distinct.select(F.col("fingerprint").alias("id"), "fingerprint"), max_bits)
+    groups = connected_components(links).toDF("fingerprint", "component")
+    named = stored(distinct.join(groups, "fingerprint", "left").select(
+        "fingerprint", "first", F.coalesce("component", "fingerprint").alias("component")), "named-fingerprints")
+    firsts = stored(named.groupBy("component").agg(F.min("first").alias("first")), "first-documents")
+    reached = stored(named.drop("first").join(firsts, "component").drop("component"), "reached-fingerprints")
+    return prints.join(reached, "fingerprint").select(
+        "id", "text_hash", "fingerprint", F.col("first.id").alias("component_id"),
+        (F.struct("id", "text_hash") == F.col("first")).alias("kept"))
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                          shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``docs`` with one document of each near-duplicate group: the one with the smallest id.
-    Rows without an id stay."""
+    Rows that repeat an id are judged by their own texts. Rows without an id stay."""
     found = near_duplicates(docs, id_col, text_col, shingle_words, max_bits)
-    return without_ids(docs, id_col, found.where("id <> component_id").select("id"))
+    return chosen_rows(docs, id_col, text_hash(docs[text_col]), found.select(
+        "id", F.col("text_hash").alias("key"), "kept"))

@@ -92,6 +92,17 @@ def test_near_duplicates_leave_one_document(spark):
     assert simhash.near_duplicates(docs.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("drop", [exact_dedup.drop_exact_duplicates, simhash.drop_near_duplicates])
+def test_repeated_ids_keep_one_row_of_each_text(spark, drop):
+    a, b, c, d, e = (prose(i, 200) for i in range(5))
+    docs = documents(spark, [(1, a), (1, a), (2, b), (2, c), (3, b), (3, d), (4, d), (4, e), (None, a), (None, a)])
+    left = drop(docs)
+    assert left.schema == docs.schema
+    rows = [(r["doc_id"], r["text"]) for r in left.collect()]
+    assert sorted(text for i, text in rows if i) == sorted([a, b, c, d, e])
+    assert (1, a) in rows and (2, c) in rows and (4, e) in rows and rows.count((None, a)) == 2
+
+
 def test_components_of_chains_stars_and_rings(spark):
     draw = random.Random(3)
     links = [(i, i + 1) for i in range(100, 160)] + [(200, i) for i in range(201, 260)] + [(7, 7), (5, None)]

@@ -127,6 +127,11 @@ def test_languages_of_odd_texts(spark):
     assert {r["lang"] for r in language_id.label_languages(docs, None).collect()} == {"und"}
 
 
+def test_a_repeated_id_loses_only_its_text_without_letters(spark):
+    docs = documents(spark, [(1, "one two", "en", None), (1, "12", None, None), (2, "12", None, None)])
+    assert [r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == ["one two"]
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     docs = documents(spark, [(1, "one two"), (2, None), (3, ""), (4, "12 - 3!"), (5, "漢字"), (None, "12")])
     left = corpus_pipeline.known_language(spark, docs, "")
