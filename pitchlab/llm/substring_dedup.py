@@ -1,6 +1,6 @@
 """Passages that repeat across documents, found by content-defined chunking.
 
-A text is cut where a rolling hash of the last bytes meets a condition. The cuts therefore follow
+A text is cut where a rolling hash of the last bytes is smaller than at the bytes around. The cuts therefore follow
 the content: an insertion moves only the cuts next to it, and a passage that occurs in several
 documents is cut alike in all of them but for its ends. Chunks are compared by digest. Chunks in
 a row that all occur elsewhere form a repeated span.
@@ -19,46 +19,51 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.frames import rows_with_id, stored, unused
 
-CUT_BITS = 5  # a cut every 32 bytes on average
-MIN_CHUNK = 16
+REACH = 8  # a cut every 17 bytes on average
+HASHED = 8
 MIN_SPAN = 80
 # One random number for each value of a byte.
 GEAR = np.random.default_rng(20240229).integers(0, 1 << 32, 256, dtype=np.uint32)
 
 
 def gear_hashes(data: np.ndarray) -> np.ndarray:
-    """The gear hash after each byte: h = 2 h + GEAR[byte], modulo 2^32.
-
-    A byte leaves the hash after 32 steps, so that it is a sum over the last 32 bytes, built
-    here from sums over 1, 2, 4, 8 and 16 bytes.
-    """
+    """A hash of the last ``HASHED`` bytes at each byte: the sum of their numbers in ``GEAR``, each doubled
+    once for every byte after it, modulo 2^32. It is built from sums over 1, 2 and 4 bytes."""
     h = GEAR[data]
-    for width in (1, 2, 4, 8, 16):
+    for width in (1, 2, 4):
         h[width:] = h[width:] + (h[:-width] << np.uint32(width))
     return h
 
 
-def chunk_ends(data: np.ndarray, cut_bits: int = CUT_BITS, min_chunk: int = MIN_CHUNK) -> list[int]:
-    """Where the chunks of a UTF-8 text end. A chunk has at least ``min_chunk`` bytes, but for the
-    last one, and never ends within a character."""
-    # The highest bits depend on all of the last 32 bytes.
-    cuts = np.flatnonzero(gear_hashes(data) >> np.uint32(32 - cut_bits) == 0) + 1
+def chunk_ends(data: np.ndarray, reach: int = REACH) -> list[int]:
+    """Where the chunks of a UTF-8 text end: after each byte whose hash is the smallest among those
+    of the ``reach`` bytes before and after it, so that a cut depends on the bytes next to it only.
+
+    Where a few bytes repeat, many hashes are equally small; of these, cuts more than ``reach``
+    bytes apart are taken, which gives equal chunks. No chunk ends within a character.
+    """
+    h = gear_hashes(data)
+    least = np.ones(len(h), bool)
+    for step in range(1, reach + 1):
+        least[:-step] &= h[:-step] <= h[step:]
+        least[step:] &= h[step:] <= h[:-step]
+    taken, last = [], -reach
+    for cut in (np.flatnonzero(least) + 1).tolist():
+        if cut - last > reach:
+            taken.append(cut)
+            last = cut
+    cuts = np.array(taken, np.int64)
     while len(inside := np.flatnonzero((data[np.minimum(cuts, len(data) - 1)] & 0xC0 == 0x80) & (cuts < len(data)))):
         cuts[inside] += 1
-    ends, last = [], 0
-    for cut in cuts.tolist():
-        if cut - last >= min_chunk:
-            ends.append(cut)
-            last = cut
-    if last < len(data):
-        ends.append(len(data))
-    return ends
+    ends = np.unique(cuts).tolist()
+    return ends if ends and ends[-1] == len(data) else [*ends, len(data)]
 
 
-def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cut_bits: int = CUT_BITS,
-           min_chunk: int = MIN_CHUNK) -> DataFrame:
+def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", reach: int = REACH) -> DataFrame:
     """The chunks of every text: ``id``, ``begin``, ``length`` (bytes of the UTF-8 text) and
-    ``digest`` (64 bits; length and digest together name a chunk)."""
+    ``digest`` (64 bits; length and digest together name a chunk). The digest covers also
+    the bytes around it that its cuts depend on: documents that share all these bytes share the
+    chunk, and short chunks are not equal by chance."""
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = xxhash.xxh3_64_intdigest
@@ -66,9 +71,9 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cut_
             counts, begins, lengths, digests = [], [], [], []
             for text in batch["text"]:
                 data = text.as_py()
-                ends = chunk_ends(np.frombuffer(data, np.uint8), cut_bits, min_chunk)
+                ends = chunk_ends(np.frombuffer(data, np.uint8), reach)
                 starts = [0, *ends[:-1]]
-                digests += [hashed(data[a:b]) for a, b in zip(starts, ends)]
+                digests += [hashed(data[max(a - reach - HASHED, 0):b + reach]) for a, b in zip(starts, ends)]
                 counts.append(len(ends))
                 begins += starts
                 lengths += [b - a for a, b in zip(starts, ends)]
@@ -82,17 +87,18 @@ def chunks(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", cut_
 
 
 def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", min_span: int = MIN_SPAN,
-                   cut_bits: int = CUT_BITS, min_chunk: int = MIN_CHUNK) -> DataFrame:
+                   reach: int = REACH) -> DataFrame:
     """Spans that also occur in other documents: ``id``, ``begin`` and ``end`` (bytes of the UTF-8
     text), ``first_id`` (the smallest id that has one of the span's chunks) and ``kept`` (whether
     that is the document itself, so that the passage stays there).
 
-    Chunks in a row that occur elsewhere count when they hold ``min_span`` bytes or more together.
-    As a repeated passage is cut alike but for its ends, one of about 200 bytes more than that is
+    Chunks in a row that occur elsewhere count when they hold ``min_span`` bytes or more together;
+    a part of them that stays in the document is listed if it holds as much itself.
+    As a repeated passage is cut alike but for its ends, one of about 100 bytes more than that is
     found almost surely. Null and empty texts and rows without an id have no spans; rows that
     repeat an id count as one document. An empty table gives an empty result.
     """
-    found = stored(chunks(docs, id_col, text_col, cut_bits, min_chunk), "chunks")
+    found = stored(chunks(docs, id_col, text_col, reach), "chunks")
     shared = stored(
         found.groupBy("digest", "length").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id"))
         .where("first_id < last_id").drop("last_id"), "shared-chunks")
@@ -109,7 +115,8 @@ def repeated_spans(docs: DataFrame, id_col: str = "doc_id", text_col: str = "tex
     size = F.sum(F.col("end") - F.col("begin")).over(Window.partitionBy("id", "run"))
     return runs.withColumn("size", size).where(F.col("size") >= min_span).groupBy("id", "run", "part", "kept").agg(
         F.min("begin").alias("begin"), F.max("end").alias("end"), F.min("first_id").alias("first_id")
-    ).select("id", "begin", "end", "first_id", "kept")
+    ).where(~F.col("kept") | (F.col("end") - F.col("begin") >= min_span)).select(
+        "id", "begin", "end", "first_id", "kept")
 
 
 def cut_spans(text: str | None, spans: list | None) -> str | None:

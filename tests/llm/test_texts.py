@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+import random
 import zlib
 
+import numpy as np
 import pytest
 import sentencepiece
 from pyspark.sql import functions as F
@@ -95,9 +97,26 @@ def test_repeated_passages_are_found_and_cut(spark):
     assert substring_dedup.repeated_spans(docs.limit(0)).count() == 0
 
 
-def test_chunks_move_little_after_an_insertion():
-    import numpy as np
+def test_passages_of_51_words_are_all_found(spark, data_root):
+    texts = [r[0] for r in spark.read.parquet(f"{data_root}/sf0.01/documents.parquet").orderBy("doc_id").select("text").collect()]
+    texts = [t.split() for t in texts if t and len(t.split()) > 120]
+    draw, rows, places = random.Random(5), [], []
+    for _ in range(600):
+        first, second, source = draw.choices(texts, k=3)
+        start = draw.randrange(len(source) - 51)
+        passage = " ".join(source[start:start + 51])
+        for around in (first, second):
+            before = " ".join(around[:40]) + " "
+            places.append((len(before.encode()), len((before + passage).encode())))
+            rows.append((len(rows), f"{before}{passage} {' '.join(around[-40:])}"))
+    covered = [0] * len(rows)
+    for r in substring_dedup.repeated_spans(documents(spark, rows)).collect():
+        begin, end = places[r["id"]]
+        covered[r["id"]] += max(0, min(end, r["end"]) - max(begin, r["begin"]))
+    assert not [rows[i][1] for i, size in enumerate(covered) if size < substring_dedup.MIN_SPAN]
 
+
+def test_chunks_move_little_after_an_insertion():
     text = prose(9, 2000).encode()
     pieces = lambda data: {data[a:b] for ends in [substring_dedup.chunk_ends(np.frombuffer(data, np.uint8))]
                            for a, b in zip([0, *ends], ends)}
