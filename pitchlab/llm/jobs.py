@@ -9,8 +9,8 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlab.llm import (embedding_dedup, exact_dedup, language_id, mixing, sentencepiece_tokens, sharding, simhash,
-                          substring_dedup, token_files, warc)
+from pitchlab.llm import (byte_bpe, embedding_dedup, exact_dedup, language_id, mixing, sentencepiece_tokens, sharding,
+                          simhash, substring_dedup, token_alignment, token_files, vector_codes, warc)
 from pitchlab.llm.frames import stored
 from pitchlab.session import work_dir
 
@@ -101,3 +101,31 @@ def document_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
     token_files.write_token_files(_table(spark, table_dir, "documents"), path, tokenizer_file("word_bpe_49k.json"),
                                   END_ID)
     return token_files.token_index(spark, path).withColumnRenamed("id", "doc_id")
+
+
+def vector_compression(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each vector's code of eight codebook entries and its error, with the codebooks' digest."""
+    codes, codebooks = vector_codes.compress(_table(spark, table_dir, "embeddings"))
+    return vector_codes.with_label_error(codes).select(
+        F.col("id").alias("vec_id"), "code", "error", "label_error",
+        F.lit(vector_codes.digest(codebooks)).alias("codebooks_sha256"))
+
+
+def token_matches(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How the tokens of two tokenizers match in each document, and how frequent the matches are."""
+    found = token_alignment.align(_table(spark, table_dir, "documents"), tokenizer_file("byte_bpe_50k.json"),
+                                  tokenizer_file("piece_bpe_32k.model"))
+    sha256 = F.when(F.col("groups") == "", "").otherwise(F.sha2("groups", 256))
+    scored = token_alignment.score_links(stored(found.select(
+        F.col("id").alias("doc_id"), "n_a", "n_b", "n_groups", F.size("links").cast("long").alias("n_links"), "links",
+        sha256.alias("groups_sha256")), "aligned-tokens"))
+    return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256")
+
+
+def byte_tokens(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Digests of each document's byte-level token ids and of the text that they decode to."""
+    path = tokenizer_file("byte_bpe_50k.json")
+    found = byte_bpe.decode(byte_bpe.encode(_table(spark, table_dir, "documents"), path), path)
+    ids = F.array_join(F.col("token_ids").cast("array<string>"), ",")
+    return found.select(F.col("id").alias("doc_id"), F.size("token_ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids, 256).alias("ids_sha256"), F.sha2("text", 256).alias("decoded_sha256"))

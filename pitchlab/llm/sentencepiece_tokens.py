@@ -3,7 +3,7 @@
 The model file is read as the protobuf it is, and its parts are rebuilt: the normaliser, the space
 marker, the merges of a BPE model or the scores of a unigram model, and the byte fallback. Texts
 are encoded in batches on several threads. What the rebuilt tokenizer returns is held against the
-sentencepiece library word by word; should a word differ, that library's ids are taken.
+sentencepiece library, and a difference stops the job.
 """
 
 from __future__ import annotations
@@ -89,8 +89,10 @@ class Encoder:
 
     def _checked(self, texts: list[str]) -> list[list[int]]:
         found = [e.ids for e in self.rebuilt.encode_batch_fast(texts, add_special_tokens=False)]
-        wanted = self.original.encode(texts, num_threads=1)
-        return [a if a == b else b for a, b in zip(found, wanted)]
+        for text, ids, wanted in zip(texts, found, self.original.encode(texts, num_threads=1)):
+            if ids != wanted:
+                raise ValueError(f"the rebuilt tokenizer differs from the model on {text[:200]!r}")
+        return found
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
@@ -137,7 +139,8 @@ class Encoder:
 _encoders: dict[int, Encoder] = {}  # of this Python worker, by the model's hash
 
 
-def _encoder(data: bytes, threads: int) -> Encoder:
+def worker_encoder(data: bytes, threads: int = 2) -> Encoder:
+    """This worker's encoder, which keeps its words from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "true"
     os.environ["RAYON_NUM_THREADS"] = str(threads)
     if hash(data) not in _encoders:
@@ -151,13 +154,14 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
     row with an id.
 
     ``model_path`` is a SentencePiece model file that this process can open; its content is sent
-    along with the tasks. Null and empty texts have no ids. No begin or end ids are added.
+    along with the tasks. Null and empty texts have no ids. No begin or end ids are added. Rows
+    that repeat an id are each encoded.
     """
     with open(model_path, "rb") as file:
         model = docs.sparkSession.sparkContext.broadcast(file.read())
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(model.value, threads)
+        encoder = worker_encoder(model.value, threads)
         for batch in chain.from_iterable(map(slices, rows)):
             ids, same = encoder.encode(batch["text"])
             yield pa.record_batch({"id": batch["id"], "token_ids": ids, "decodes": same})
@@ -173,7 +177,7 @@ def decode(tokens: DataFrame, model_path: str, id_col: str = "id", ids_col: str
         model = tokens.sparkSession.sparkContext.broadcast(file.read())
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer = _encoder(model.value, threads).rebuilt
+        tokenizer = worker_encoder(model.value, threads).rebuilt
         for batch in rows:
             ids = batch["token_ids"].to_pylist()
             texts = tokenizer.decode_batch([x or [] for x in ids], skip_special_tokens=True)

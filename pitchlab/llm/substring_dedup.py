@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.llm.frames import rows_with_id, stored, unused
 
-REACH = 8  # a cut every 17 bytes on average
+REACH = 12  # a cut every 25 bytes on average
 HASHED = 8
 MIN_SPAN = 80
 # One random number for each value of a byte.

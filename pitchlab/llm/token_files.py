@@ -10,6 +10,7 @@ their ids.
 from __future__ import annotations
 
 import hashlib
+import json
 import os
 import zlib
 from collections.abc import Iterator
@@ -34,6 +35,10 @@ class WordEncoder:
 
     def __init__(self, tokenizer_json: str):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        steps = json.loads(tokenizer_json)["normalizer"] or {}
+        # If letters become small anyway, words that differ in this only are looked up once.
+        self.small = "Lowercase" in [s["type"] for s in steps.get("normalizers", [steps]) if s]
+        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.words = WordIds(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
@@ -42,6 +47,10 @@ class WordEncoder:
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, with ``end_id`` after them. Texts are not null."""
+        if self.small:
+            lower = pc.ascii_lower(texts)
+            # Special tokens are found before letters become small, so none may arise here.
+            texts = texts if any(pc.any(pc.match_substring(lower, s)).as_py() for s in self.special) else lower
         words = pc.ascii_split_whitespace(texts)
         ids, count = self.words.look_up(words.flatten())
         ends = per_text(words.offsets.to_numpy(), count)

@@ -28,25 +28,26 @@ class WordIds:
         self.forget()
 
     def forget(self) -> None:
-        self.known = pa.array([], pa.string())
+        self.place: dict[str, int] = {}
         self.ids, self.first, self.count = (np.zeros(0, np.int32) for _ in range(3))
 
+    def _learn(self, new: list[str]) -> None:
+        found = [self.encode(new[i:i + self.at_once]) for i in range(0, len(new), self.at_once)]
+        count = np.concatenate([c for _, c in found]).astype(np.int32)
+        self.first = np.concatenate([self.first, (len(self.ids) + np.cumsum(count) - count).astype(np.int32)])
+        self.count = np.concatenate([self.count, count])
+        self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in found)])
+        self.place.update(zip(new, range(len(self.place), len(self.place) + len(new))))
+
     def look_up(self, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all ``words`` in a row, and the number of ids of each."""
         coded = words.dictionary_encode()
-        distinct = coded.dictionary
-        if len(self.known) > self.max_words:
+        distinct = coded.dictionary.to_pylist()
+        if len(self.place) > self.max_words:
             self.forget()
-        place = pc.index_in(distinct, value_set=self.known)
-        new, at = distinct.filter(place.is_null()), place.fill_null(-1).to_numpy().copy()
-        if len(new):
-            at[at < 0] = np.arange(len(self.known), len(self.known) + len(new))
-            found = [self.encode(new[i:i + self.at_once].to_pylist()) for i in range(0, len(new), self.at_once)]
-            count = np.concatenate([c for _, c in found]).astype(np.int32)
-            self.first = np.concatenate([self.first, (len(self.ids) + np.cumsum(count) - count).astype(np.int32)])
-            self.count = np.concatenate([self.count, count])
-            self.ids = np.concatenate([self.ids, *(ids.astype(np.int32) for ids, _ in found)])
-            self.known = pa.concat_arrays([self.known, new])
+        if new := [w for w in distinct if w not in self.place]:
+            self._learn(new)
+        at = np.fromiter(map(self.place.__getitem__, distinct), np.int64, len(distinct))
         at = at[coded.indices.to_numpy()] if len(at) else at
         count = self.count[at]
         ends = np.cumsum(count)
@@ -60,9 +61,11 @@ def per_text(offsets: np.ndarray, count: np.ndarray) -> np.ndarray:
     return total[offsets - offsets[0]]
 
 
-def slices(batch: pa.RecordBatch, max_bytes: int = 8 << 20) -> Iterator[pa.RecordBatch]:
-    """The rows of ``batch`` in parts with about ``max_bytes`` bytes of ``text`` each."""
-    part = np.cumsum(pc.fill_null(pc.binary_length(batch["text"]), 0).to_numpy().astype(np.int64)) // max_bytes
+def slices(batch: pa.RecordBatch, max_size: int = 8 << 20, sizes: pa.Array | None = None) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batch`` in parts of about ``max_size`` each, where rows have the given
+    ``sizes`` or else the bytes of their ``text``."""
+    sizes = pc.binary_length(batch["text"]) if sizes is None else sizes
+    part = np.cumsum(pc.fill_null(sizes, 0).to_numpy().astype(np.int64)) // max_size
     edges = [0, *(np.flatnonzero(np.diff(part)) + 1).tolist(), len(batch)]
     for a, b in zip(edges, edges[1:]):
         yield batch.slice(a, b - a)
