@@ -613,6 +613,65 @@ def _zero_counts(sql: str) -> str:
         i = j
 
 
+_VERSION_ORDER = "ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC"
+
+PITCH_RUN_VALUES = f"""
+WITH cur AS (SELECT * FROM pitch_feed QUALIFY row_number() OVER (PARTITION BY PitchUID ORDER BY {_VERSION_ORDER}) = 1),
+inn AS (SELECT *, coalesce(RunsScored, 0) AS runs, [Outs, Balls, Strikes]::VARCHAR AS state,
+    sum(coalesce(RunsScored, 0)) OVER (w ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS to_come,
+    lead([Outs, Balls, Strikes]::VARCHAR) OVER w AS next_state
+  FROM cur WINDOW w AS (PARTITION BY GameID, Inning, TopBottom ORDER BY PitchNo, PitchUID)),
+e AS (SELECT state, avg(to_come) AS runs FROM inn GROUP BY state),
+v AS (SELECT coalesce(t.team_name, i.PitcherTeam) AS team, i.Pitcher,
+    CASE WHEN i.AutoPitchType IN ('Four-Seam', 'Sinker') THEN 'Fastball' ELSE i.AutoPitchType END AS pitch_type,
+    (i.runs + coalesce(n.runs, 0) - e.runs)::DECIMAL(38, 15) AS value
+  FROM inn i JOIN e ON i.state = e.state LEFT JOIN e n ON i.next_state = n.state
+  LEFT JOIN (SELECT team_code, min(team_name) AS team_name FROM teams GROUP BY 1) t ON i.PitcherTeam = t.team_code
+  WHERE i.AutoPitchType <> ''),
+g AS (SELECT team, Pitcher, pitch_type, count(*) AS pitches, sum(value)::DOUBLE AS total FROM v GROUP BY ALL)
+SELECT team, Pitcher, pitch_type, pitches, {rr("total", 6)} AS run_value, {rr("total / pitches * 100", 6)} AS run_value_per_100
+FROM g"""
+
+_IDENTITY = """ids AS (SELECT lower(trim(pitcher_name)) AS name, lower(trim(team_code)) AS team, min(pitcher_id) AS id
+  FROM pitchers GROUP BY ALL HAVING count(DISTINCT pitcher_id) = 1),
+latest AS (SELECT pitcher_id, max_by(pitcher_name, roster_from) AS name FROM pitchers GROUP BY ALL),
+identified AS (SELECT f.*, coalesce(f.PitcherId, ids.id) AS pitcher_id,
+    CASE WHEN f.PitcherId IS NOT NULL THEN 'feed' WHEN ids.id IS NOT NULL THEN 'roster' ELSE 'none' END AS id_source
+  FROM {rows} f LEFT JOIN ids ON lower(trim(f.Pitcher)) = ids.name AND lower(trim(f.PitcherTeam)) = ids.team)"""
+
+PITCHER_IDENTITY = f"""WITH {_IDENTITY.format(rows="pitch_feed")}
+SELECT pitch_id, i.pitcher_id, coalesce(latest.name, Pitcher) AS pitcher_name, id_source
+FROM identified i LEFT JOIN latest ON i.pitcher_id = latest.pitcher_id"""
+
+PITCHER_WORKLOAD = f"""
+WITH cur AS (SELECT * FROM pitch_feed QUALIFY row_number() OVER (PARTITION BY PitchUID ORDER BY {_VERSION_ORDER}) = 1),
+{_IDENTITY.format(rows="cur")},
+sched AS (SELECT GameID, min(game_date) AS game_date FROM games GROUP BY 1),
+dated AS (SELECT pitcher_id, coalesce(sched.game_date,
+    try_strptime(regexp_extract(Date, '^([0-9]{{4}}-[0-9]{{1,2}}-[0-9]{{1,2}})', 1), '%Y-%m-%d')::DATE) AS day
+  FROM identified i LEFT JOIN sched ON i.GameID = sched.GameID),
+daily AS (SELECT pitcher_id, day AS game_date, count(*) AS pitches FROM dated
+  WHERE pitcher_id IS NOT NULL AND day IS NOT NULL GROUP BY 1, 2)
+SELECT d.pitcher_id, d.game_date, d.pitches,
+  min(datediff('day', e.game_date, d.game_date) - 1) FILTER (e.game_date < d.game_date)::INT AS rest_days,
+  sum(e.pitches) FILTER (e.game_date > d.game_date - 7)::BIGINT AS pitches_7d,
+  count(*) FILTER (e.game_date > d.game_date - 7) AS dates_7d
+FROM daily d JOIN daily e ON d.pitcher_id = e.pitcher_id AND e.game_date <= d.game_date GROUP BY 1, 2, 3"""
+
+LEAGUE_PERCENTILES = f"""
+WITH metrics AS ({PITCH_METRICS}), rates AS ({SEASON_RATES}), corrected AS ({SEASON_STATS_CORRECTED}),
+m AS (
+  SELECT team, Pitcher, unnest(['fastball_velocity', 'fastball_spin']) AS measure, unnest([avg_velocity, avg_spin_rate]) AS value
+  FROM metrics WHERE pitch_type = 'Fastball'
+  UNION ALL SELECT team, Pitcher, unnest(['whiff_pct', 'strikeout_pct', 'ground_ball_pct']),
+    unnest([whiff_pct, strikeout_pct, ground_ball_pct]) FROM rates
+  UNION ALL SELECT team, Pitcher, unnest(['walk_pct', 'chase_pct', 'era']), unnest([walk_pct, chase_pct, era]) FROM corrected
+), kept AS (SELECT * FROM m WHERE Pitcher IS NOT NULL AND value IS NOT NULL)
+SELECT *, count(*) OVER (PARTITION BY measure) AS pitchers,
+  100.0 * (rank() OVER (PARTITION BY measure ORDER BY value) - 1) / nullif(count(*) OVER (PARTITION BY measure) - 1, 0) AS percentile
+FROM kept"""
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement."""
     return {name: _zero_counts(sql) for name, sql in _STATEMENTS.items()}
@@ -692,4 +751,8 @@ _STATEMENTS = {
         "orphan_game_report": ORPHAN_GAME_REPORT,
         "pitcher_name_conflicts": PITCHER_NAME_CONFLICTS,
         "pitch_quarantine": PITCH_QUARANTINE,
+        "pitch_run_values": PITCH_RUN_VALUES,
+        "pitcher_identity": PITCHER_IDENTITY,
+        "pitcher_workload": PITCHER_WORKLOAD,
+        "league_percentiles": LEAGUE_PERCENTILES,
 }

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from pitchlab.functions.expr import (
     count_if,
+    exact_mean,
     is_in,
     not_in,
     r_round,
@@ -29,6 +30,7 @@ from pitchlab.functions.expr import (
 )
 from pitchlab.functions.pitch import (
     BALL_IN_PLAY_TYPES,
+    FASTBALL,
     HIT_RESULTS,
     chase,
     in_zone,
@@ -202,7 +204,7 @@ SEASON_COUNTING = ["pitches", "pa", "ab", "hits", "singles", "doubles", "triples
                    "ground_balls", "fly_balls", "balls_in_play"]
 
 
-def _season_aggregate(rows: DataFrame, by: list[str]) -> DataFrame:
+def _season_aggregate(rows: DataFrame, by: list[str], more: dict[str, Column] | None = None) -> DataFrame:
     measures = {
         "pitches": pitches(),
         "pa": season_pa(),
@@ -213,6 +215,7 @@ def _season_aggregate(rows: DataFrame, by: list[str]) -> DataFrame:
         **zone_measures(),
         "first_pitches": count_if(F.col("PitchofPA") == 1),
         "first_pitch_strikes": count_if((F.col("PitchofPA") == 1) & is_strike()),
+        **(more or {}),
     }
     return rows.groupBy(*by).agg(*[c.alias(n) for n, c in measures.items()])
 
@@ -430,6 +433,34 @@ def game_stats_corrected(rows: DataFrame, by: list[str] = GAME) -> DataFrame:
     return _corrected_select(_corrected_aggregate(rows, by), by)
 
 
+def league_measures(rows: DataFrame, by: list[str] = PITCHER) -> DataFrame:
+    """The measures by which pitchers are ranked in the league, one row per group and ``measure``
+    that has a ``value``: those of the season line, with walks, chases and runs by the corrected
+    definitions, and the fastball's velocity and spin."""
+    zone, swing, fastball = in_zone(), is_swing(), F.col("pitch_type") == FASTBALL
+    agg = _season_aggregate(rows, by, {
+        "all_pa": game_pa(),
+        "all_outs": corrected_outs(),
+        "outside": count_if(~zone),
+        "outside_swings": count_if(swing & ~zone),
+        "fastball_velocity": r_round(exact_mean(F.when(fastball, F.col("RelSpeed"))), 1),
+        "fastball_spin": r_round(exact_mean(F.when(fastball, F.col("SpinRate"))), 1),
+    })
+    c, season = F.col, season_rate_columns()
+    values = {
+        "fastball_velocity": c("fastball_velocity"),
+        "fastball_spin": c("fastball_spin"),
+        "strikeout_pct": season["strikeout_pct"],
+        "walk_pct": rate(z("walks"), c("all_pa"), 100, 1),
+        "whiff_pct": season["whiff_pct"],
+        "chase_pct": rate(c("outside_swings"), c("outside"), 100, 1),
+        "ground_ball_pct": season["ground_ball_pct"],
+        "era": era(c("earned_runs"), c("all_outs")),
+    }
+    pairs = F.array(*[F.struct(F.lit(n).alias("measure"), v.alias("value")) for n, v in values.items()])
+    return agg.select(*by, F.inline(pairs)).where("value is not null")
+
+
 # --- other groupings -------------------------------------------------------------------
 
 def team_season_stats(rows: DataFrame) -> DataFrame:

@@ -553,3 +553,59 @@ def pitch_sequencing(spark: SparkSession, table_dir: str) -> DataFrame:
     from pitchlab.operators import trends
 
     return trends.pitch_sequencing(_current_rows(spark, table_dir))
+
+
+# --- run values, workload and the league ------------------------------------------------------
+
+def _valued_pitches(spark: SparkSession, table_dir: str, columns: list[str]) -> DataFrame:
+    """The current version of every typed pitch with its run value, team and merged type. The run
+    expectancy table is written under the shared folder."""
+    from pitchlab.operators import run_values
+    from pitchlab.operators.prepare import drop_untyped
+    from pitchlab.session import written
+
+    kept = list(dict.fromkeys(["Pitcher", "PitcherTeam", "AutoPitchType", *columns]))
+    pitches = written(run_values.innings(tables.pitch_feed(spark, table_dir), kept), "innings")
+    expectancy = written(run_values.run_expectancy(pitches), "run-expectancy")
+    valued = run_values.with_run_value(drop_untyped(pitches), expectancy)
+    named = with_team(valued, team_lookup(tables.teams(spark, table_dir)))
+    return named.withColumn("pitch_type", merged_type("AutoPitchType"))
+
+
+def pitch_run_values(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Runs that each pitcher's pitch types cost or saved, against the league's run expectancy by outs and count."""
+    from pitchlab.operators import run_values
+
+    return run_values.run_values(_valued_pitches(spark, table_dir, []), ["team", "Pitcher", "pitch_type"])
+
+
+def pitcher_identity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """One pitcher id and one spelling of the name for every delivered pitch, missing ids found in the roster."""
+    from pitchlab.operators import workload
+
+    return workload.pitcher_identity(tables.pitch_feed(spark, table_dir), tables.pitchers(spark, table_dir))
+
+
+def pitcher_workload(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pitches per pitcher and date, days of rest and the load of the last seven days."""
+    from pitchlab.operators import workload
+
+    return workload.pitcher_workload(tables.pitch_feed(spark, table_dir), tables.games(spark, table_dir),
+                                     tables.pitchers(spark, table_dir))
+
+
+def league_percentiles(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each pitcher's percentile in the league for velocity, spin, strikeouts, walks, whiffs, chases, ground balls and runs."""
+    from pitchlab.operators import ranking
+    from pitchlab.session import written
+
+    measures = written(stats.league_measures(_rows(spark, table_dir)).where("Pitcher is not null"), "league-measures")
+    return ranking.with_percentile(measures, "measure", "value").select(
+        "team", "Pitcher", "measure", "value", F.col("rows").alias("pitchers"), "percentile")
+
+
+def similar_pitchers(spark: SparkSession, table_dir: str) -> DataFrame:
+    """The ten pitchers whose arsenals are most like each pitcher's in usage, velocity, movement and release."""
+    from pitchlab.operators import similarity
+
+    return similarity.similar_pitchers(_current_rows(spark, table_dir))
