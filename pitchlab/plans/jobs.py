@@ -609,3 +609,11 @@ def similar_pitchers(spark: SparkSession, table_dir: str) -> DataFrame:
     from pitchlab.operators import similarity
 
     return similarity.similar_pitchers(_current_rows(spark, table_dir))
+
+
+def pitch_quality_model(spark: SparkSession, table_dir: str) -> DataFrame:
+    """What each pitcher's pitch types are worth in runs by speed, spin, movement and release alone, graded against the league."""
+    from pitchlab.operators import models
+
+    columns = ["PitcherId", "PitcherThrows", *models.MEASURES]
+    return models.pitch_quality(_valued_pitches(spark, table_dir, columns), ["team", "Pitcher", "pitch_type"])

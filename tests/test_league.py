@@ -8,7 +8,9 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from pitchlab.operators import ranking, run_values, similarity, workload
+from pyspark.sql import functions as F
+
+from pitchlab.operators import models, ranking, run_values, similarity, workload
 from pitchlab.plans import jobs
 from tests.test_edge_cases import feed_of
 
@@ -99,3 +101,28 @@ def test_similar_pitchers_equal_a_full_search(spark, data_root):
         wanted = sorted(np.linalg.norm(vectors[who] - v) for other, v in vectors.items() if other != who)[:3]
         assert [d for _, d in near] == pytest.approx(wanted, abs=1e-5)
         assert [np.linalg.norm(vectors[who] - vectors[other]) for other, _ in near] == pytest.approx(wanted, abs=1e-5)
+
+
+def test_pitches_are_graded_by_others(spark):
+    """Made-up pitches of which fast ones save runs: grades must show it on pitches not learnt from."""
+    draw = np.random.default_rng(6)
+    speed = draw.normal(90, 5, 6000)
+    value = -0.02 * (speed - 90) + draw.normal(0, 0.2, len(speed))
+    rows = [(f"p{i}", i % 7, "Right", float(v), float(r), "fast" if v > 90 else "slow") for i, (v, r) in enumerate(zip(speed, value))]
+    rows.append(("none", None, None, None, 0.0, "unmeasured"))
+    table = spark.createDataFrame(rows, "PitchUID string, PitcherId long, PitcherThrows string, RelSpeed double, "
+                                        "run_value double, kind string")
+    table = table.withColumns({m: F.lit(None).cast("double") for m in models.MEASURES if m != "RelSpeed"})
+    graded = models.expected_run_values(table).cache()
+    error, plain = (graded.agg(F.avg((F.col("run_value") - F.col(c)) ** 2)).first()[0] for c in ("expected", "baseline"))
+    assert graded.count() == len(rows) and error < 0.9 * plain
+    grades = {r.kind: r.grade for r in models.pitch_quality(table, ["kind"]).collect()}
+    assert grades["fast"] > 105 > 95 > grades["slow"] and "unmeasured" in grades
+    assert models.pitch_quality(table.limit(0), ["kind"]).count() == 0
+
+
+def test_every_pitch_type_has_a_grade(spark, data_root):
+    table_dir = f"{data_root}/sf0.001"
+    found, wanted = jobs.pitch_quality_model(spark, table_dir), jobs.pitch_run_values(spark, table_dir)
+    keys = lambda df: {(r.team, r.Pitcher, r.pitch_type): r.pitches for r in df.collect()}
+    assert keys(found) == keys(wanted) and found.where("grade is null").count() == 0

@@ -7,7 +7,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from pitchlab.operators import arsenal, numbering, stats
+from pitchlab.operators import arsenal, models, numbering, stats
 from pitchlab.plans import jobs
 
 
@@ -132,19 +132,36 @@ def test_pitch_shape_clusters_label_every_pitch(spark, sf01):
     for r in means:
         by_pitcher.setdefault((r.team, r.Pitcher), []).append((r.cluster, r.v))
     assert by_pitcher
+    assert all([v for _, v in sorted(found)] == sorted(v for _, v in found) for found in by_pitcher.values())
 
 
-def test_density_split_groups_equal_whole(spark, data_root):
-    """Summing many small chunks gives the same grid as one chunk per group."""
+def test_shape_clusters_are_settled(spark):
+    """Every pitch lies nearest to the mean of its own cluster, in units of the pitcher's spread."""
+    import numpy as np
+
+    draw = np.random.default_rng(8)
+    points = np.round(np.concatenate([c + draw.standard_normal((60, 3)) * 2 for c in ([90, 15, 5], [85, 2, -8], [80, -10, 3], [84, 5, 12])]), 3)
+    rows = spark.createDataFrame([(i, "t", "p", "Right", *map(float, x)) for i, x in enumerate(points)] + [(999, "t", "q", None, 1.0, 2.0, 3.0)],
+                                 "pitch_id long, team string, Pitcher string, PitcherThrows string, RelSpeed double, "
+                                 "InducedVertBreak double, HorzBreak double")
+    found = {r.pitch_id: r.cluster for r in models.pitch_shape_clusters(rows).collect()}
+    assert len(found) == len(points) + 1
+    labels, scaled = np.array([found[i] for i in range(len(points))]), (points - points.mean(0)) / points.std(0)
+    means = np.stack([scaled[labels == c].mean(0) for c in range(4)])
+    assert (((scaled[:, None] - means) ** 2).sum(2).argmin(1) == labels).all()
+
+
+def test_density_does_not_depend_on_the_places_held_at_a_time(monkeypatch):
+    import numpy as np
+    import pandas as pd
+
     from pitchlab.operators import density
 
-    pts = jobs.location_points(spark, f"{data_root}/sf0.001")
-    whole = density.kernel_density(pts, ["team", "Pitcher", "pitch_type"], grid=20)
-    split = density.kernel_density(pts, ["team", "Pitcher", "pitch_type"], grid=20, chunk_rows=7)
-    key = ["team", "Pitcher", "pitch_type", "i", "j"]
-    a = whole.withColumn("_k", F.struct(*key)).select("_k", F.col("density").alias("a"))
-    b = split.withColumn("_k", F.struct(*key)).select("_k", F.col("density").alias("b"))
-    j = a.join(b, "_k", "full_outer")
-    assert j.filter(F.col("a").isNull() | F.col("b").isNull()).count() == 0
-    assert j.agg(F.max(F.abs(F.col("a") - F.col("b")) / F.greatest(F.abs("a"), F.lit(1e-300)))).first()[0] < 1e-9
-    assert whole.count() > 0
+    draw = np.random.default_rng(2)
+    places = pd.DataFrame({"team": "t", "_x": draw.normal(0, 1, 50), "_y": draw.normal(2, 1, 50), "_n": draw.integers(1, 9, 50)})
+    fn = density._grid(20, (-1.8, 1.8, 1.0, 4.0), ["team"])
+    whole = np.stack(fn(places)["_d"])
+    monkeypatch.setattr(density, "PLACES_AT_ONCE", 7)
+    assert np.allclose(np.stack(fn(places)["_d"]), whole, rtol=1e-12)
+    each = places.loc[places.index.repeat(places["_n"])].assign(_n=1)
+    assert np.allclose(np.stack(fn(each)["_d"]), whole, rtol=1e-12)
