@@ -44,10 +44,10 @@ def _with_shared(rows: DataFrame, key: Column, marks: DataFrame, bits: int) -> D
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                  every_row: bool = False, prefix_chars: int = PREFIX_CHARS,
                  bitmap_bits: int = BITMAP_BITS) -> DataFrame:
-    """``id`` and ``sha256`` (lower-case hex of the UTF-8 text) of every row with an id.
+    """``id``, ``shared`` and ``sha256`` (lower-case hex of the UTF-8 text) of every row with an id.
 
-    The digest is null where length or opening already shows that no other row has the text.
-    With ``every_row`` those digests are computed as well.
+    Where length or opening already shows that no other row has the text, ``shared`` is false and
+    the digest null; with ``every_row`` those digests are computed as well, for the reader alone.
     """
     text = F.coalesce(docs[text_col].cast("string"), F.lit(""))
     rows = rows_with_id(docs, id_col, text=text)
@@ -58,7 +58,7 @@ def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     by_opening = _with_shared(rows, opening, _shared(same_length.select(opening.alias("key")), bitmap_bits),
                               bitmap_bits)
     digest = F.sha2("text", 256)
-    return by_opening.select("id", (digest if every_row else F.when(F.col("shared"), digest)).alias("sha256"))
+    return by_opening.select("id", "shared", (digest if every_row else F.when(F.col("shared"), digest)).alias("sha256"))
 
 
 def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
@@ -70,7 +70,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     time. Rows without an id are left out; an empty table gives an empty result.
     """
     digests = stored(text_digests(docs, id_col, text_col, every_row), "digests")
-    hashed = digests.where("sha256 is not null")
+    hashed = digests.where("shared")
     groups = stored(
         hashed.groupBy("sha256").agg(F.max("id").alias("keep_id"), F.count(F.lit(1)).alias("group_size"))
         .where("group_size > 1"), "equal-texts")
@@ -78,7 +78,7 @@ def duplicate_groups(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     return hashed.join(groups, "sha256", "left").select(
         "id", F.coalesce("keep_id", "id").alias("keep_id"), F.coalesce("group_size", one).alias("group_size"),
         "sha256",
-    ).union(digests.where("sha256 is null").select("id", "id", one, "sha256"))
+    ).union(digests.where("not shared").select("id", "id", one, "sha256"))
 
 
 def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:

@@ -36,6 +36,17 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_only_texts_with_a_shared_opening_are_grouped(spark):
+    """A text that is alone in its length or opening never reaches the grouping by digest."""
+    texts = ["a" * 300 + x for x in ("b", "c", "c")] + ["other", "alone in length"]
+    docs = documents(spark, enumerate(texts))
+    found = by_id(exact_dedup.text_digests(docs, every_row=True), "shared", "sha256")
+    assert {i: x[0] for i, x in found.items()} == {0: True, 1: True, 2: True, 3: False, 4: False}
+    assert all(found.values()) and found[1] == found[2] != found[0]
+    plan = exact_dedup.text_digests(docs, every_row=True)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("bitmap_construct_agg") == 2
+
+
 def test_a_small_bitmap_only_costs_time(spark):
     docs = documents(spark, [(i, prose(i % 70, 5)) for i in range(100)])
     found = exact_dedup.text_digests(docs, bitmap_bits=15)
