@@ -33,7 +33,8 @@ from pitchlab.llm.frames import rows_with_id, unused
 from pitchlab.llm.word_ids import slices
 
 # How byte-level tokenizers split texts before merging.
-PIECES = regex.compile(r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+SPLIT = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+PIECES = regex.compile(SPLIT)
 MAX_PIECES = 400_000
 MAX_PAIRS = 300_000
 DECODED_IDS = 1_000_000  # at a time

@@ -73,10 +73,12 @@ def rebuild(data: bytes) -> Tokenizer:
 
 
 class Encoder:
-    """Encodes texts with a rebuilt model and checks the ids and their decoding."""
+    """Encodes texts with a rebuilt model and checks the ids and their decoding. If it isn't
+    ``checked``, the sentencepiece library alone encodes, and all texts pass for decodable."""
 
-    def __init__(self, data: bytes):
+    def __init__(self, data: bytes, checked: bool = True, max_words: int = 1_000_000):
         proto = read_model(data)
+        self.checked = checked
         norm = proto.normalizer_spec
         self.rebuilt = rebuild(data)
         self.original = sentencepiece.SentencePieceProcessor(model_proto=data)
@@ -85,9 +87,11 @@ class Encoder:
             SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
         self.starts_word = np.array([p.piece.startswith(SPACE) for p in proto.pieces])
         self.altered: set[str] = set()  # words that decoding doesn't give back
-        self.words = WordIds(self._encode_words)
+        self.words = WordIds(self._encode_words, max_words)
 
-    def _checked(self, texts: list[str]) -> list[list[int]]:
+    def _ids(self, texts: list[str]) -> list[list[int]]:
+        if not self.checked:
+            return self.original.encode(texts, num_threads=1)
         found = [e.ids for e in self.rebuilt.encode_batch_fast(texts, add_special_tokens=False)]
         for text, ids, wanted in zip(texts, found, self.original.encode(texts, num_threads=1)):
             if ids != wanted:
@@ -97,10 +101,11 @@ class Encoder:
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
         lines = [words[i:i + LINE_WORDS] for i in range(0, len(words), LINE_WORDS)]
         texts = [" ".join(line) for line in lines]
-        encoded = self._checked(texts)
-        for line, text, back in zip(lines, texts, self.rebuilt.decode_batch(encoded, skip_special_tokens=False)):
+        encoded = self._ids(texts)
+        decoded = self.rebuilt.decode_batch(encoded, skip_special_tokens=False) if self.checked else texts
+        for line, text, back in zip(lines, texts, decoded):
             if back != text:
-                ids = self._checked(line)
+                ids = self._ids(line)
                 self.altered.update(w for w, b in zip(line, self.rebuilt.decode_batch(ids)) if b != w)
         ids = np.concatenate([np.array(e, np.int32) for e in encoded])
         return ids, np.diff(np.append(np.flatnonzero(self.starts_word[ids]), len(ids)))
@@ -127,7 +132,7 @@ class Encoder:
         if not len(rows):
             return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids)), pa.array(same)
         given = texts.take(pa.array(rows)).to_pylist()
-        encoded = self._checked(given)
+        encoded = self._ids(given)
         for row, text, back in zip(rows, given, self.rebuilt.decode_batch(encoded, skip_special_tokens=False)):
             same[row] = back == text
         own = dict(zip(rows.tolist(), encoded))

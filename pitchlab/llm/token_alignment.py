@@ -13,16 +13,19 @@ together), however large the corpus is, and the counts can be sent to every task
 
 from __future__ import annotations
 
+import json
 import re
 from collections.abc import Iterator
 from itertools import chain
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from pitchlab.llm import byte_bpe, sentencepiece_tokens
+from pitchlab.llm import sentencepiece_tokens
+from pitchlab.llm.byte_bpe import SPLIT, byte_names, token_bytes
 from pitchlab.llm.frames import rows_with_id
 from pitchlab.llm.sparse_rows import SparseRows
 from pitchlab.llm.word_ids import slices
@@ -30,6 +33,7 @@ from pitchlab.llm.word_ids import slices
 OVERLAP, GROUP, END = "overlap", "group", "end"
 ID_BITS = 32  # a link is the first tokenizer's id times 2^32 plus the second one's
 SLICE_BYTES = 1 << 20
+WORDS = 400_000  # remembered by a worker
 
 
 def piece_bytes(piece: str) -> bytes:
@@ -60,15 +64,21 @@ class Aligner:
     """Aligns the tokens of a byte-level BPE tokenizer and of a SentencePiece model."""
 
     def __init__(self, tokenizer_json: str, model: bytes):
-        self.first = byte_bpe.worker_encoder(tokenizer_json, specials=False)
-        self.second = sentencepiece_tokens.worker_encoder(model)
+        # Every token of such a vocabulary is a merge, and earlier merges have smaller ids. So the
+        # vocabulary is all that tiktoken needs, which is faster with words not met before.
+        names, vocabulary = byte_names(), json.loads(tokenizer_json)["model"]["vocab"]
+        ranks = {token_bytes(name, names): token for name, token in vocabulary.items()}
+        self.first = tiktoken.Encoding("first", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+        self.first_sizes = np.zeros(max(ranks.values()) + 1, np.int64)
+        self.first_sizes[list(ranks.values())] = [len(b) for b in ranks]
+        self.second = sentencepiece_tokens.Encoder(model, checked=False, max_words=WORDS)
         pieces = [piece_bytes(p.piece) for p in sentencepiece_tokens.read_model(model).pieces]
         self.sizes = np.array([len(p) for p in pieces])
         self.begins = np.cumsum(self.sizes) - self.sizes
         self.data = np.frombuffer(b"".join(pieces), np.uint8)
         # Every id as text, followed by what comes after it: "," within a group's tokens of one
         # kind, "|" between the kinds and ";" after the group.
-        count = len(self.first.sizes), len(pieces)
+        count = len(self.first_sizes), len(pieces)
         self.names = pa.array([f"{i}{end}" for n, last in zip(count, "|;") for end in "," + last for i in range(n)])
         self.name_at = 0, count[0], 2 * count[0], 2 * count[0] + count[1]
 
@@ -82,7 +92,9 @@ class Aligner:
     def align(self, texts: pa.Array, links: str) -> dict[str, pa.Array]:
         """The columns of :func:`align` other than ``id``. Texts are not null."""
         plain = texts.to_pylist()
-        a, a_ends = self.first.encode_batch([f" {t}" if t else "" for t in plain])
+        ids = [self.first.encode_ordinary(f" {t}") if t else [] for t in plain]
+        a_ends = np.cumsum([len(x) for x in ids], dtype=np.int64)
+        a = np.fromiter(chain.from_iterable(ids), np.int64, a_ends[-1] if len(ids) else 0)
         found = self.second.encode(texts)[0]
         b, b_ends = found.flatten().to_numpy(), np.cumsum(found.value_lengths().to_numpy(), dtype=np.int64)
         spelled, ends = self._spelled(b)
@@ -91,7 +103,7 @@ class Aligner:
         counts = [np.diff(x, prepend=0) for x in (a_ends, b_ends)]
         a, b = a[np.repeat(same, counts[0])], b[np.repeat(same, counts[1])]
         n_a, n_b = (c * same for c in counts)
-        group_a, group_b, left, right = align_tokens(self.first.sizes[a], self.sizes[b], links)
+        group_a, group_b, left, right = align_tokens(self.first_sizes[a], self.sizes[b], links)
         # Texts one after the other: each ends a group, so that groups and links never cross.
         per_text = lambda of, size: np.concatenate([[0], np.searchsorted(of, np.cumsum(size))])
         groups = np.concatenate([[0], np.concatenate([[0], group_a + 1])[np.cumsum(n_a)]])
@@ -110,7 +122,7 @@ class Aligner:
             "n_a": pa.array(n_a), "n_b": pa.array(n_b), "n_groups": pa.array(np.diff(groups)),
             "groups": pa.array([data[x:max(x, y - 1)].decode() for x, y in zip(stops, stops[1:])], pa.string()),
             "links": pa.ListArray.from_arrays(pa.array(linked, pa.int32()),
-                                              pa.array((a[left].astype(np.int64) << ID_BITS) + b[right]))}
+                                              pa.array((a[left] << ID_BITS) + b[right]))}
 
 
 _aligners: dict[int, Aligner] = {}  # of this Python worker, by the tokenizers' hash
