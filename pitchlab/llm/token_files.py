@@ -15,6 +15,7 @@ import os
 import zlib
 from collections.abc import Iterator
 from itertools import chain
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -28,6 +29,7 @@ from pitchlab.llm.word_ids import WordIds, per_text, slices
 
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
+LINE_WORDS = 200
 
 
 class WordEncoder:
@@ -39,11 +41,33 @@ class WordEncoder:
         # If letters become small anyway, words that differ in this only are looked up once.
         self.small = "Lowercase" in [s["type"] for s in steps.get("normalizers", [steps]) if s]
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        end = json.loads(tokenizer_json)["model"].get("end_of_word_suffix") or ""
+        self.sizes = np.zeros(self.tokenizer.get_vocab_size(), np.int64)
+        for name, token in self.tokenizer.get_vocab().items():
+            self.sizes[token] = len(name if name in self.special else name.removesuffix(end))
         self.words = WordIds(self._encode_words)
 
     def _encode_words(self, words: list[str]) -> tuple[np.ndarray, np.ndarray]:
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(words, add_special_tokens=False)]
-        return np.fromiter(chain.from_iterable(found), np.int32), np.fromiter(map(len, found), np.int32, len(found))
+        # Many words are encoded as one text and told apart by the bytes that their tokens stand
+        # for, except those whose bytes the tokenizer may change in number.
+        keeps = lambda w: len(w.lower().encode()) == len(w.encode()) and is_normalized("NFC", w) and w.split() == [w]
+        steady = np.array([w != "" and (w.isascii() or keeps(w)) for w in words], bool)
+        together = [w for w, x in zip(words, steady) if x]
+        lines = [" ".join(together[i:i + LINE_WORDS]) for i in range(0, len(together), LINE_WORDS)]
+        texts = lines + [w for w, x in zip(words, steady) if not x]
+        found = [np.array(e.ids, np.int32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = np.concatenate([np.zeros(0, np.int32), *found[:len(lines)]])
+        token_ends, word_ends = np.cumsum(self.sizes[ids]), np.cumsum([len(w.encode()) for w in together], dtype=np.int64)
+        last = np.searchsorted(token_ends, word_ends)
+        if len(together) and not np.array_equal(token_ends[np.minimum(last, len(ids) - 1)], word_ends):
+            raise ValueError("the tokenizer changes words in an unexpected way")
+        count = np.zeros(len(words), np.int64)
+        count[steady], count[~steady] = np.diff(last + 1, prepend=0), [len(x) for x in found[len(lines):]]
+        # Back to the order of the words.
+        order = np.concatenate([np.flatnonzero(steady), np.flatnonzero(~steady)])
+        of_word = np.repeat(order, count[order])
+        ids = np.concatenate([ids, *found[len(lines):]])
+        return ids[np.argsort(of_word, kind="stable")], count
 
     def encode(self, texts: pa.Array, end_id: int) -> pa.Array:
         """The ids of each text, with ``end_id`` after them. Texts are not null."""

@@ -63,6 +63,17 @@ def test_sentencepiece_ids_equal_the_library(spark, data_root):
     assert sentencepiece_tokens.encode(docs.limit(0), path).count() == 0
 
 
+def test_words_are_told_apart_within_a_line():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        own = token_files.WordEncoder(file.read())
+    draw = random.Random(4)
+    words = ["", "İ", "É", "e\u0301", "ẞß", "ﬁ", "漢字", "🙂", "\u0301", "ΑΣ", "a<|endoftext|>b", "<|ENDOFTEXT|>", "don't'll", "\xa0", "\u2003x", "K"]
+    words += ["".join(draw.choices("abcdeÉéñ.,'-12", k=draw.randint(1, 9))) for _ in range(3000)]
+    ids, count = own._encode_words(words)
+    wanted = [e.ids for e in own.tokenizer.encode_batch(words, add_special_tokens=False)]
+    assert [x.tolist() for x in np.split(ids, np.cumsum(count)[:-1])] == wanted
+
+
 def test_token_files_hold_every_text_in_order(spark, data_root, tmp_path):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     plain = Tokenizer.from_file(path)
