@@ -11,19 +11,27 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlab.llm import exact_dedup, jobs, language_id, mixing, sentencepiece_tokens, simhash
-from pitchlab.llm.frames import stored, without_rows
+from pitchlab.llm.frames import stored, unused, without_rows
 
 
 def known_language(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
-    """Drops documents without any letter, whose language is undetermined. If no document is
-    labelled, languages can't be told apart, but all texts with a letter stay."""
+    """Drops documents without any letter, whose language is undetermined, and gives the others
+    that have no ``lang`` the one that their text suggests. Documents that repeat an id get the
+    surest of their languages. If no document is labelled, languages can't be told apart: then all
+    texts with a letter stay as they are."""
     network = language_id.fit(docs)
     readable = language_id.has_letter(docs["text"].cast("string"))
     if network is None:
         return docs.where(docs["doc_id"].isNull() | readable)
-    found = language_id.label_languages(docs, network)
+    found = stored(language_id.label_languages(docs, network), "languages")
     unknown = found.where(F.col("lang") == language_id.UNKNOWN).select("id", F.lit(False))
-    return without_rows(docs, "doc_id", readable, unknown)
+    left = without_rows(docs, "doc_id", readable, unknown)
+    names = unused(docs, "found_id"), unused(docs, "found_lang")
+    surest = found.where(F.col("lang") != language_id.UNKNOWN).groupBy("id").agg(
+        F.max_by("lang", F.struct("score", "lang"))).toDF(*names)
+    unlabelled = left.where("lang is null").join(surest, F.col("doc_id") == F.col(names[0]), "left")
+    filled = unlabelled.withColumn("lang", F.col(names[1]).cast(docs.schema["lang"].dataType))
+    return left.where("lang is not null").union(filled.select(*docs.columns))
 
 
 def distinct_texts(spark: SparkSession, docs: DataFrame, table_dir: str) -> DataFrame:
