@@ -162,6 +162,28 @@ def test_a_repeated_id_loses_only_its_text_without_letters(spark):
     assert [r["text"] for r in corpus_pipeline.known_language(spark, docs, "").collect()] == ["one two"]
 
 
+def test_missing_languages_are_filled_in_from_the_text(spark):
+    texts = {"de": "der und die ", "es": "los que para "}
+    rows = [(i, texts[lang] * 20, lang, None) for i, lang in enumerate(["de", "es"] * 30)]
+    missing = [(100 + i, texts[lang] * 15, None, None) for i, lang in enumerate(["de", "es"] * 5)]
+    docs = documents(spark, rows + missing + [(200, "12", None, None), (None, "der und", None, None)])
+    left = corpus_pipeline.known_language(spark, docs, "")
+    assert left.schema == docs.schema
+    found = {r["doc_id"]: r["lang"] for r in left.collect()}
+    assert found == {i: lang for i, _, lang, _ in rows} | {100 + i: ["de", "es"][i % 2] for i in range(10)} | {None: None}
+
+
+def test_pipeline_keeps_one_document_of_each_group(spark, tmp_path):
+    """Made-up documents through all stages: copies and a text without letters go."""
+    texts = [prose(i, 120) for i in range(12)]
+    rows = [(i, t, "en", "a") for i, t in enumerate(texts)] + [(50, texts[0], "en", "a"), (51, texts[1] + " more", None, "a"), (52, "1 2", None, "a")]
+    documents(spark, rows).select("doc_id", "text", "lang", "source").write.parquet(str(tmp_path / "documents.parquet"))
+    found = corpus_pipeline.run(spark, str(tmp_path)).collect()
+    ids = {r["doc_id"] for r in found}
+    assert not ids & {0, 51, 52} and ids <= {*range(1, 12), 50} and len(ids) >= 9
+    assert all(r["decodes"] and r["n_tokens"] == len(r["token_ids"]) > 0 for r in found)
+
+
 def test_unlabelled_documents_with_letters_stay(spark):
     docs = documents(spark, [(1, "one two"), (2, None), (3, ""), (4, "12 - 3!"), (5, "漢字"), (None, "12")])
     left = corpus_pipeline.known_language(spark, docs, "")
