@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from pitchlab.functions.expr import count_if, ends_with, finite
+from pitchlab.functions.expr import count_if, ends_with
 from pitchlab.functions.pitch import game_date, is_typed
 from pitchlab.sources.tables import FEED_NAMES
 
@@ -114,11 +114,6 @@ def delivery_reconciliation(feed: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
-def short_deliveries(reconciled: DataFrame) -> DataFrame:
-    """Files to request again: fewer rows arrived than the sender declared."""
-    return reconciled.filter(F.col("status") == "short")
-
-
 def late_delivery_report(files: DataFrame, games: DataFrame) -> DataFrame:
     """Hours from the scheduled first pitch to each file's delivery."""
     sched = games.groupBy("GameID").agg(F.min("first_pitch_at").alias("first_pitch_at"))
@@ -182,9 +177,3 @@ def write_quarantine(feed: DataFrame, path: str) -> DataFrame:
     rows = quarantined_rows(feed)
     rows.write.mode("errorifexists").parquet(path)
     return feed.sparkSession.read.schema(rows.schema).parquet(path)
-
-
-def finite_feed(feed: DataFrame) -> DataFrame:
-    """The feed with NaN and infinite doubles turned into null."""
-    return feed.select(*[finite(c).alias(c) if t == "double" else F.col(c)
-                         for c, t in feed.dtypes])

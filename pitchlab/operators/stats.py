@@ -543,9 +543,8 @@ def roster_attributed_lines(rows: DataFrame, pitchers: DataFrame) -> DataFrame:
     """Season lines credited to roster ids and the team of the stint covering each date.
 
     Stints are deduplicated on (pitcher id, start date) and cut so they cannot overlap: a
-    stint ends the day before the pitcher's next stint starts. The roster is a small
-    per-player table and is broadcast after a size check; pitch rows never shuffle on the
-    pitcher id, so one busy pitcher cannot overload a task.
+    stint ends the day before the pitcher's next stint starts. Spark broadcasts the
+    roster while it is below the session's threshold.
     """
     stints = pitchers.groupBy("pitcher_id", "roster_from").agg(
         F.min("team_code").alias("team_code"),
