@@ -506,12 +506,12 @@ m AS (SELECT team, Pitcher, game_date, fastballs,
 SELECT team, Pitcher, game_date, fastballs, {rr("r", 1)} AS recent_velocity, {rr("t", 1)} AS season_velocity,
   t - r >= 1.5 AS alert FROM m""")
 
-VELOCITY_BY_INNING = _q(f""", o AS (SELECT rep.*, Inning - min(Inning) OVER (PARTITION BY team, Pitcher, GameID) + 1 AS outing_inning FROM rep)
+VELOCITY_BY_INNING = _current(f""", o AS (SELECT rep.*, Inning - min(Inning) OVER (PARTITION BY team, Pitcher, GameID) + 1 AS outing_inning FROM rep)
 SELECT team, Pitcher, outing_inning::INT AS outing_inning, count(*) AS fastballs,
   {rr(mean("RelSpeed"), 1)} AS avg_velocity, {rr(mean("SpinRate"), 1)} AS avg_spin_rate
 FROM o WHERE pitch_type = 'Fastball' AND Inning IS NOT NULL GROUP BY ALL""")
 
-ZONE_PROFILE_BY_COUNT = _q(f"""SELECT team, Pitcher, Balls, Strikes, count(*) AS pitches,
+ZONE_PROFILE_BY_COUNT = _current(f"""SELECT team, Pitcher, Balls, Strikes, count(*) AS pitches,
   count({ZONE}) AS located, count_if({ZONE}) AS in_zone, count_if({SWING} AND NOT {ZONE}) AS chases,
   {rr(div(f"count_if({ZONE})", f"count({ZONE})") + " * 100", 1)} AS zone_pct,
   {rr(div(f"count_if({SWING} AND NOT {ZONE})", f"count_if(NOT {ZONE})") + " * 100", 1)} AS chase_pct
@@ -672,6 +672,49 @@ SELECT *, count(*) OVER (PARTITION BY measure) AS pitchers,
 FROM kept"""
 
 
+EXPECTED_HITS_ALLOWED = _current(f""", b AS (SELECT team, Pitcher, round_even(ExitSpeed, 0)::INT AS s, round_even(Angle, 0)::INT AS a,
+  coalesce({HIT}, false)::INT AS hit FROM rep WHERE PitchCall = 'InPlay' AND ExitSpeed IS NOT NULL AND Angle IS NOT NULL),
+c AS (SELECT s, a, count(*) AS n, sum(hit) AS h FROM b GROUP BY ALL),
+p AS (SELECT c.s, c.a, sum(o.h)::DOUBLE / sum(o.n) AS chance FROM c JOIN c o ON abs(c.s - o.s) <= 2 AND abs(c.a - o.a) <= 2 GROUP BY ALL)
+SELECT team, Pitcher, count(*) AS balls_in_play, sum(hit)::BIGINT AS hits, sum(chance) AS expected_hits
+FROM b JOIN p USING (s, a) GROUP BY ALL""")
+
+# Of the texts with which a batter is named, the last by order stands for all.
+PREGAME_SCOUTING = _current(f""", g AS (SELECT DISTINCT game_pk, game_date, unnest([home_team, away_team]) AS batting_team FROM games)
+SELECT game_pk, batting_team, BatterId, pitch_type, max(Batter) AS batter, count(*) AS pitches, count_if({SWING}) AS swings,
+  count_if({SWING} AND NOT {ZONE}) AS chases, count_if(PitchCall = 'StrikeSwinging') AS whiffs, count_if({HIT}) AS hits
+FROM g JOIN rep ON rep.BatterTeam = g.batting_team AND rep.game_date < g.game_date WHERE BatterId IS NOT NULL GROUP BY ALL""")
+
+# One report per day over the copies landed until then; a line is listed where it differs from the day before.
+STAT_LINE_REVISIONS = """WITH lk AS (SELECT team_code, min(team_name) AS team_name FROM teams GROUP BY team_code),
+f AS (SELECT *, (ingested_at AT TIME ZONE 'UTC')::DATE AS landed FROM pitch_feed),
+days AS (SELECT DISTINCT landed AS known_on FROM f),
+cur AS (SELECT * FROM days JOIN f ON landed <= known_on QUALIFY row_number() OVER (PARTITION BY known_on, PitchUID
+  ORDER BY ingested_at DESC, (coalesce(suffix(source_file, '_verified.csv'), false))::INT DESC, pitch_id DESC) = 1),
+named AS (SELECT known_on, coalesce(team_name, PitcherTeam) AS team, Pitcher, KorBB, PlayResult, RunsScored,
+  try_strptime(regexp_extract(Date, '^([0-9]{4}-[0-9]{1,2}-[0-9]{1,2})', 1), '%Y-%m-%d')::DATE AS game_date
+  FROM cur LEFT JOIN lk ON PitcherTeam = team_code WHERE AutoPitchType <> ''),
+l AS (SELECT team, Pitcher, game_date, known_on, count(*) AS pitches, count_if(KorBB = 'Strikeout') AS strikeouts,
+  count_if(KorBB = 'Walk') AS walks, count_if(PlayResult IN ('Single', 'Double', 'Triple', 'HomeRun')) AS hits,
+  coalesce(sum(RunsScored) FILTER (WHERE PlayResult <> 'Error'), 0)::BIGINT AS earned_runs
+  FROM named WHERE game_date IS NOT NULL GROUP BY ALL),
+every AS (SELECT k.*, days.known_on, coalesce(pitches, 0) AS pitches, coalesce(strikeouts, 0) AS strikeouts, coalesce(walks, 0) AS walks,
+  coalesce(hits, 0) AS hits, coalesce(earned_runs, 0) AS earned_runs
+  FROM (SELECT DISTINCT team, Pitcher, game_date FROM l) k CROSS JOIN days LEFT JOIN l ON l.known_on = days.known_on
+  AND l.team IS NOT DISTINCT FROM k.team AND l.Pitcher IS NOT DISTINCT FROM k.Pitcher AND l.game_date = k.game_date),
+moved AS (SELECT * FROM every QUALIFY (pitches, strikeouts, walks, hits, earned_runs) <> lag((pitches, strikeouts, walks, hits, earned_runs),
+  1, (0, 0, 0, 0, 0)) OVER (PARTITION BY team, Pitcher, game_date ORDER BY known_on))
+SELECT *, (row_number() OVER (PARTITION BY team, Pitcher, game_date ORDER BY known_on) - 1)::INT AS revision FROM moved"""
+
+TRACKING_MISREADS = _current(""", r AS (UNPIVOT (SELECT pitch_id, PitchUID, pitch_type, PitcherThrows, RelSpeed, SpinRate, InducedVertBreak,
+  HorzBreak, RelHeight, RelSide, VertApprAngle, Extension FROM rep) ON RelSpeed, SpinRate, InducedVertBreak, HorzBreak, RelHeight,
+  RelSide, VertApprAngle, Extension INTO NAME measure VALUE value),
+t AS (SELECT *, median(value) OVER (PARTITION BY measure, pitch_type, PitcherThrows) AS typical FROM r),
+s AS (SELECT *, median(abs(value - typical)) OVER (PARTITION BY measure, pitch_type, PitcherThrows) AS spread FROM t)
+SELECT pitch_id, PitchUID, measure, value, typical, spread FROM s
+WHERE spread > 0 AND round(abs(value - typical), 6) > round(10 * spread, 6)""")
+
+
 def statements() -> dict[str, str]:
     """Query name to DuckDB statement."""
     return {name: _zero_counts(sql) for name, sql in _STATEMENTS.items()}
@@ -755,4 +798,8 @@ _STATEMENTS = {
         "pitcher_identity": PITCHER_IDENTITY,
         "pitcher_workload": PITCHER_WORKLOAD,
         "league_percentiles": LEAGUE_PERCENTILES,
+        "expected_hits_allowed": EXPECTED_HITS_ALLOWED,
+        "pregame_scouting": PREGAME_SCOUTING,
+        "stat_line_revisions": STAT_LINE_REVISIONS,
+        "tracking_misreads": TRACKING_MISREADS,
 }

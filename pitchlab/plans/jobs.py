@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from pitchlab.operators import arsenal, charts, density, feed, selection, stats
 from pitchlab.operators import pitch_log as log_ops
 from pitchlab.operators.prepare import (
+    drop_untyped,
+    finite_measures,
     prepare_pitches,
     report_rows,
     team_lookup,
@@ -529,14 +531,14 @@ def velocity_by_inning(spark: SparkSession, table_dir: str) -> DataFrame:
     """Fastball velocity and spin by inning of the outing, over all of a pitcher's games."""
     from pitchlab.operators import trends
 
-    return trends.velocity_by_inning(_rows(spark, table_dir))
+    return trends.velocity_by_inning(_current_rows(spark, table_dir))
 
 
 def zone_profile_by_count(spark: SparkSession, table_dir: str) -> DataFrame:
     """Zone and chase rates over located pitches in each ball-strike count."""
     from pitchlab.operators import trends
 
-    return trends.zone_profile_by_count(_rows(spark, table_dir))
+    return trends.zone_profile_by_count(_current_rows(spark, table_dir))
 
 
 def first_time_through_order(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -617,3 +619,66 @@ def pitch_quality_model(spark: SparkSession, table_dir: str) -> DataFrame:
 
     columns = ["PitcherId", "PitcherThrows", *models.MEASURES]
     return models.pitch_quality(_valued_pitches(spark, table_dir, columns), ["team", "Pitcher", "pitch_type"])
+
+
+# --- readings, outlook and revisions ----------------------------------------------------------
+
+def _slim_rows(pitches: DataFrame, spark: SparkSession, table_dir: str) -> DataFrame:
+    """Typed and dated pitches with team and merged type, whatever columns they come with."""
+    named = with_team(drop_untyped(pitches), team_lookup(tables.teams(spark, table_dir)))
+    return finite_measures(named).withColumns(
+        {"pitch_type": merged_type("AutoPitchType"), "game_date": parse_game_date("Date")}).where("game_date is not null")
+
+
+def _feed_columns(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
+    """The columns that name a pitch, its delivery, team, type and date, and the given ones. Choosing
+    the current copy of a pitch moves whole rows, so they are kept narrow."""
+    return tables.pitch_feed(spark, table_dir).select(
+        "PitchUID", "pitch_id", "source_file", "ingested_at", "PitcherTeam", "AutoPitchType", "Date", *columns)
+
+
+def _current_columns(spark: SparkSession, table_dir: str, *columns: str) -> DataFrame:
+    return _slim_rows(feed.latest_versions(_feed_columns(spark, table_dir, *columns)), spark, table_dir)
+
+
+def tracking_misreads(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Tracker readings too far from the league's norm to be real, such as a pitch of 0 mph."""
+    from pitchlab.operators import readings
+    from pitchlab.session import written
+
+    rows = _current_columns(spark, table_dir, "PitcherThrows", *readings.MEASURES)
+    return readings.tracking_misreads(written(rows, "tracked-pitches"))
+
+
+def venue_adjusted_velocity(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Pitchers' velocities compared as if all had thrown at the same field, with a table of the fields' offsets."""
+    from pitchlab.operators import readings
+    from pitchlab.session import written
+
+    rows = _current_columns(spark, table_dir, "GameID", "Pitcher", "PitcherThrows", "RelSpeed")
+    return readings.venue_adjusted_velocity(written(rows, "tracked-pitches"), tables.games(spark, table_dir))
+
+
+def expected_hits_allowed(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Hits each pitcher allowed against those that equally struck balls usually become."""
+    from pitchlab.operators import outlook
+
+    return outlook.expected_hits_allowed(
+        _current_columns(spark, table_dir, "Pitcher", "PitchCall", "PlayResult", "ExitSpeed", "Angle"))
+
+
+def pregame_scouting(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Before each scheduled game, how the batters of both teams have fared against each pitch type so far."""
+    from pitchlab.operators import outlook
+
+    rows = _current_columns(spark, table_dir, "Batter", "BatterId", "BatterTeam", "PitchCall", "PlayResult",
+                            "PlateLocSide", "PlateLocHeight")
+    return outlook.pregame_scouting(rows, tables.games(spark, table_dir))
+
+
+def stat_line_revisions(spark: SparkSession, table_dir: str) -> DataFrame:
+    """When and how each pitcher's game lines changed as late, repeated and verified files came in."""
+    from pitchlab.operators import outlook
+
+    versions = outlook.known_versions(_feed_columns(spark, table_dir, "Pitcher", "KorBB", "PlayResult", "RunsScored"))
+    return outlook.stat_line_revisions(_slim_rows(versions, spark, table_dir))
