@@ -3,7 +3,7 @@
 Vectors with the same label are dealt to shards of bounded size. Each shard is indexed by a
 hierarchical navigable small-world graph, and every vector of the label is looked up in every
 shard. A search widens its beam while all it holds are links, and also until an audit against an
-exact comparison finds enough of the links; instead of a wide beam, all members are compared. Every
+exact comparison finds enough of the links; in place of a wider beam, all members are compared. Every
 link found is verified by its cosine in double precision. Tasks return counts and just the links
 that connect their vectors, never all pairs.
 """
@@ -58,10 +58,10 @@ def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float, min_
     """Pairs (query, member) by row number whose cosine is at least ``threshold``. ``own`` holds
     each query's own row number among the members, or -1; a query isn't paired with itself.
 
-    The graph proposes the pairs. After each search, the links of every fiftieth query are
-    compared with all members, or of more queries if few of those have links. While less than
-    ``min_recall`` of a query's links are found on average, the beam of all queries doubles. In
-    place of a wide beam, all members are compared, which also finds what no link leads to.
+    The graph proposes the pairs. Every fiftieth query is also compared with all members, or more
+    queries if few of those have links. While less than ``min_recall`` of their links are found on
+    average, the beam of all queries doubles. Where even a wide beam falls short, all members are
+    compared, which also finds what no link leads to. Links that only the audit found are added.
     """
     unit = lambda x: x / np.linalg.norm(x, axis=1)[:, None]
     members, queries = unit(members.astype(float)), unit(queries.astype(float))
@@ -75,19 +75,7 @@ def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float, min_
             found.append((part[of[other]], b[other]))
         return tuple(np.concatenate(x) for x in zip(*found))
 
-    wide = lambda beam: beam >= WIDE_SHARE * len(members)
-    step = AUDIT_STEP
-    while True:
-        audited = np.arange(0, len(queries), step)
-        a, b = compare(audited)
-        if step == 1:
-            return a, b
-        wanted = np.bincount(a, minlength=len(queries))
-        linked = np.flatnonzero(wanted)
-        if len(linked) >= AUDIT_LINKED:
-            break
-        step //= 2
-
+    wide = lambda beam: FIRST_BEAM < beam >= WIDE_SHARE * len(members)
     coarse = queries.astype(np.float32)
     graph = SmallWorld(members.astype(np.float32))
 
@@ -109,13 +97,25 @@ def shard_links(members: np.ndarray, queries: np.ndarray, threshold: float, min_
                 found.append(search(part[full], beam * 4))
         return tuple(np.concatenate(x) for x in zip(*found))
 
+    step = AUDIT_STEP
+    while True:
+        audit = compare(np.arange(0, len(queries), step))
+        wanted = np.bincount(audit[0], minlength=len(queries))
+        linked = np.flatnonzero(wanted)
+        if len(linked) >= AUDIT_LINKED or step == 1:
+            break
+        step //= 2
+
     beam = FIRST_BEAM
     while True:
         a, b = search(np.arange(len(queries)), beam)
         got = np.bincount(a, minlength=len(queries))
-        if wide(beam) or (got[linked] / wanted[linked]).mean() >= min_recall:
-            return a, b
+        if wide(beam) or not len(linked) or (got[linked] / wanted[linked]).mean() >= min_recall:
+            break
         beam *= 2
+    short = np.zeros(len(queries), bool)
+    short[linked] = got[linked] < wanted[linked]
+    return tuple(np.concatenate([x[~short[a]], y[short[audit[0]]]]) for x, y in zip((a, b), audit))
 
 
 def linked_vectors(vectors: DataFrame, id_col: str = "vec_id", vector_col: str = "embedding",

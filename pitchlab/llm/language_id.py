@@ -171,20 +171,36 @@ def train(texts: list[bytes], labels: list[str], hidden: int = HIDDEN, steps: in
     return net
 
 
-def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
-        sample_docs: int = SAMPLE_DOCS) -> Network | None:
-    """A network trained on ``docs``; None if no row has both a text and a language.
-
-    At most ``sample_docs`` documents, chosen by a hash of their ids, are gathered: of each, a
-    few hundred characters from a place that the hash also sets.
+def training_sample(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+                    sample_docs: int = SAMPLE_DOCS) -> list[tuple[str, str]]:
+    """(text, language) of at most ``sample_docs`` labelled documents, chosen by a hash of their ids:
+    of each, a few hundred characters from a place that the hash also sets.
+
+    A bound on the hash, set from the number of labelled rows, lets about half as many again
+    through before the exact choice, so that tasks don't each send a sample of their own. It is
+    raised if too many of the rows below it have no text.
     """
     size = 3 * WINDOW
     rows = rows_with_id(docs, id_col, text=docs[text_col].cast("string"), lang=docs[lang_col].cast("string"))
+    labelled = rows.where("lang is not null")
     begin = F.pmod(F.xxhash64("id", F.lit(1)), F.greatest(F.length("text") - size, F.lit(1))).cast("int") + 1
-    sample = rows.where(F.col("lang").isNotNull() & (F.length("text") > 0)).select(
+    sample = labelled.where(F.length("text") > 0).select(
         F.xxhash64("id").alias("order"), "id", F.substring(F.col("text"), begin, F.lit(size)).alias("text"), "lang")
-    picked = sample.orderBy("order", "id", "lang", "text").limit(sample_docs).collect()
-    return train([r["text"].encode() for r in picked], [r["lang"] for r in picked]) if picked else None
+    share = 1.5 * sample_docs / max(labelled.count(), 1)
+    while True:
+        below = sample if share >= 1 else sample.where(F.col("order") < int((share - 0.5) * 2**64))
+        picked = below.orderBy("order", "id", "lang", "text").limit(sample_docs).collect()
+        if share >= 1 or len(picked) == sample_docs:
+            return [(r["text"], r["lang"]) for r in picked]
+        share *= 4
+
+
+def fit(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang",
+        sample_docs: int = SAMPLE_DOCS) -> Network | None:
+    """A network trained on a :func:`training_sample` of ``docs``; None if no row has both a text and
+    a language."""
+    picked = training_sample(docs, id_col, text_col, lang_col, sample_docs)
+    return train([text.encode() for text, _ in picked], [lang for _, lang in picked]) if picked else None
 
 
 def has_letter(text: Column) -> Column:
@@ -197,7 +213,7 @@ def label_languages(docs: DataFrame, network: Network | None, id_col: str = "doc
     probability) of every row with an id.
 
     A text that is null or has no letter is ``und`` with score 0, and so is every text if there
-    is no network.
+    is no network. Rows that repeat an id are each labelled by their own text.
     """
     text = docs[text_col].cast("string")
     rows = rows_with_id(docs, id_col, text=F.when(has_letter(text), text).cast("binary"))

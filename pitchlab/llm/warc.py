@@ -23,6 +23,8 @@ from pitchlab.llm.frames import rows_with_id, stored
 
 MIN_REVISIT_BYTES = 1000
 BATCH_BYTES = 32 << 20
+FILE_BYTES = 256 << 20
+HEADER_BYTES = 700  # about what a record takes beside its payload
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "id long, url string, record_type string, record_id string, refers_to string, payload_digest string"
 
@@ -56,17 +58,21 @@ def find_revisits(headers: DataFrame, min_bytes: int = MIN_REVISIT_BYTES) -> Dat
 
 def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col: str = "url",
                   html_col: str = "html", min_revisit_bytes: int = MIN_REVISIT_BYTES,
-                  written_at: datetime | None = None, max_file_records: int = 100_000) -> None:
+                  written_at: datetime | None = None, file_bytes: int = FILE_BYTES) -> None:
     """Writes one WARC record per page with an id to gzip-compressed files in ``path``.
 
-    A null payload is written as an empty one, and a null address as ``urn:page:<id>``.
+    A null payload is written as an empty one, and a null address as ``urn:page:<id>``. Files hold
+    as many records as make ``file_bytes`` bytes, before compression, of pages of mean length, as each
+    is later read as one value. Rows that repeat a page's id each get a record.
     ``written_at`` is the date in the headers, now by default.
     """
     html = F.coalesce(pages[html_col].cast("string"), F.lit(""))
     rows = rows_with_id(pages, id_col, url=_address(pages[url_col].cast("string"), pages[id_col]), html=html)
     rows = rows.select("id", "url", F.sha1("html").alias("digest"), F.octet_length("html").cast("long").alias("length"),
                        "html")
-    revisits = stored(find_revisits(stored(rows.drop("html"), "headers"), min_revisit_bytes), "revisits")
+    headers = stored(rows.drop("html"), "headers")
+    mean = headers.agg(F.avg("length")).first()[0] or 0
+    revisits = stored(find_revisits(headers, min_revisit_bytes), "revisits")
     gone = revisits.select(F.col("id").alias("gone"), F.col("digest").alias("gone_digest")).distinct()
     responses = rows.join(gone, (F.col("id") == F.col("gone")) & (F.col("digest") == F.col("gone_digest")), "left_anti")
     date = (written_at or datetime.now(timezone.utc)).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -92,7 +98,7 @@ def write_archive(pages: DataFrame, path: str, id_col: str = "page_id", url_col:
     ]
     records = responses.select(record("response", F.col("html"))).union(
         revisits.select(record("revisit", F.lit(""), *reference)))
-    records.write.option("maxRecordsPerFile", max_file_records).option("lineSep", "\n").text(path, compression="gzip")
+    records.write.option("maxRecordsPerFile", max(1, int(file_bytes / (mean + HEADER_BYTES)))).option("lineSep", "\n").text(path, compression="gzip")
 
 
 def records(file: BinaryIO) -> Iterator[tuple[dict[str, str], bytes]]:

@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 import xxhash
 
-from pitchlab.llm import embedding_dedup, exact_dedup, jobs, simhash
+from pitchlab.llm import embedding_dedup, exact_dedup, jobs, simhash, small_world
 from pitchlab.llm.components import connected_components
 from pitchlab.llm.reference_sql import EXACT_GROUPS
 from tests.compare import assert_same_rows
@@ -183,6 +183,19 @@ def test_links_of_small_groups_are_found_beside_a_large_one(monkeypatch):
     assert set(zip(a.tolist(), b.tolist())) == set(zip(*(x.tolist() for x in np.nonzero(unit @ unit.T >= 0.93))))
 
 
+@pytest.mark.parametrize("clusters, size", [(1500, 2), (60, 40)])
+def test_graph_finds_the_links_that_all_pairs_give(clusters, size):
+    """The graph by itself, without audit, over made-up clusters."""
+    draw = np.random.default_rng(clusters)
+    group = np.repeat(np.arange(clusters), size)
+    vectors = draw.standard_normal((clusters, 32))[group] + 0.1 * draw.standard_normal((len(group), 32))
+    unit = (vectors / np.linalg.norm(vectors, axis=1)[:, None]).astype(np.float32)
+    nodes, near = small_world.SmallWorld(unit).search(unit, 64)
+    wanted = set(zip(*(x.tolist() for x in np.nonzero(unit @ unit.T >= 0.93))))
+    found = {(i, int(n)) for i, row in enumerate(nodes) for n, c in zip(row, near[i]) if n >= 0 and c >= 0.93}
+    assert len(wanted) > len(group) and len(found & wanted) >= 0.97 * len(wanted)
+
+
 @pytest.mark.parametrize("store", ["sf0.01", "odd"])
 def test_embedding_groups_match_all_pairs(spark, data_root, store):
     rows = [tuple(r) for r in spark.read.parquet(f"{data_root}/{store}/embeddings.parquet").select(

@@ -32,8 +32,9 @@ def test_archive_gives_every_page_back(spark, tmp_path):
     body = "WARC/1.1\r\n\r\né\n" * 100
     rows = [(1, "http://a.example/\r\nX: 1", body), (2, None, body), (3, "http://c.example", body[:-1]),
             (4, "u", None), (5, "u", ""), (6, "u", "short"), (7, "u", "short"), (8, "u", "\r\n" * 600), (None, "u", body)]
-    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string")
-    warc.write_archive(pages, str(tmp_path / "a"), max_file_records=3)
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id long, url string, html string, digest string").coalesce(1)
+    warc.write_archive(pages, str(tmp_path / "a"), file_bytes=4000)
+    assert len(list((tmp_path / "a").glob("*.gz"))) >= 4
     found = by_id(warc.resolve_revisits(warc.read_archive(spark, str(tmp_path / "a"))).select(
         "id", "payload", "record_type", "refers_to"), "payload", "record_type", "refers_to")
     assert {i: bytes(x[0]).decode() for i, x in found.items()} == {i: html or "" for i, _, html in rows if i}
@@ -127,6 +128,30 @@ def test_passages_of_51_words_are_all_found(spark, data_root):
     assert not [rows[i][1] for i, size in enumerate(covered) if size < substring_dedup.MIN_SPAN]
 
 
+def test_spans_agree_with_a_search_over_all_windows(spark, data_root):
+    """All that spans hold occurs in other documents, and no long common passage lies outside them."""
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "text")
+    texts = {i: t.encode() for i, t in by_id(docs, "text").items() if t}
+
+    def shared(width: int) -> dict:
+        """For each document, whether each window of ``width`` bytes occurs in another one too."""
+        owner, windows = {}, {i: [hash(t[p:p + width]) for p in range(len(t) - width + 1)] for i, t in texts.items()}
+        for i, found in windows.items():
+            for h in found:
+                owner[h] = i if owner.get(h, i) == i else None
+        return {i: np.array([owner[h] is None for h in found], bool) for i, found in windows.items()}
+
+    near, far, inside = shared(substring_dedup.REACH), shared(250), {i: np.zeros(len(t) + 1, int) for i, t in texts.items()}
+    spans = substring_dedup.repeated_spans(docs).collect()
+    assert len(spans) > 20
+    for r in spans:
+        assert near[r["id"]][r["begin"]:max(r["begin"], r["end"] - substring_dedup.REACH) + 1].all()
+        inside[r["id"]][r["begin"] + 1:r["end"] + 1] = 1
+    for i, common in far.items():
+        covered = np.cumsum(inside[i])
+        assert (covered[250:] - covered[:-250])[common].all(), i
+
+
 def test_chunks_move_little_after_an_insertion():
     text = prose(9, 2000).encode()
     pieces = lambda data: {data[a:b] for ends in [substring_dedup.chunk_ends(np.frombuffer(data, np.uint8))]
@@ -146,6 +171,15 @@ def test_languages_of_held_out_documents(spark, data_root):
     assert len(judged) > 100 and sum(judged) >= 0.95 * len(judged)
 
 
+def test_training_sample_is_the_same_however_rows_are_bounded(spark):
+    """A few labelled documents among many without a text: those with the smallest hashes are found."""
+    docs = documents(spark, [(i, f"text {i}" if i % 40 == 0 else None, "en") for i in range(8000)])
+    hashed = docs.where("text is not null").orderBy(F.xxhash64("doc_id")).select("text").collect()
+    for size in (1, 30, 200, 500):
+        found = language_id.training_sample(docs, sample_docs=size)
+        assert found == [(r["text"], "en") for r in hashed[:size]]
+
+
 def test_languages_of_odd_texts(spark):
     rows = [(i, ("der und die " if i % 2 else "los que para ") * 20, ("de", "es")[1 - i % 2], None) for i in range(60)]
     odd = [(100, None), (101, ""), (102, "12 - 3!"), (103, "der"), (104, "los que " * 50_000), (105, "漢字", None)]
