@@ -83,7 +83,11 @@ def _signed(bits: int) -> Column:
 
 def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
     """Pairs (a, b) of ids from ``prints`` (id, fingerprint; one row per fingerprint) whose
-    fingerprints differ in at most ``max_bits`` bits, each pair once."""
+    fingerprints differ in at most ``max_bits`` bits, each pair once.
+
+    Every fingerprint has a row in the index for each of its bits. Spark's size estimate leaves this
+    out, so the join is told to sort and merge, or the index might be sent through the driver.
+    """
     masks = segment_masks(max_bits)
     variants = [
         F.struct(F.lit(bit).alias("bit"),
@@ -105,7 +109,7 @@ def close_pairs(prints: DataFrame, max_bits: int = 4) -> DataFrame:
         for earlier in masks[:i]:
             first &= F.bit_count(differing.bitwiseAND(_signed(earlier))) > 1
         first_key |= first
-    return a.join(b, (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
+    return a.join(b.hint("merge"), (F.col("a.bit") == F.col("b.bit")) & (F.col("a.rest") == F.col("b.rest"))
                   & (F.col("a.fingerprint") < F.col("b.fingerprint"))
                   & (F.bit_count(differing) <= max_bits) & first_key
                   ).select(F.col("a.id").alias("a"), F.col("b.id").alias("b"))

@@ -93,6 +93,12 @@ def test_close_pairs_are_all_found_once(spark, max_bits):
     assert sorted(found) == wanted
 
 
+def test_close_pairs_send_no_index_through_the_driver(spark):
+    prints = spark.createDataFrame([(i, i * i) for i in range(50)], "id long, fingerprint long")
+    plan = simhash.close_pairs(prints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_near_duplicates_leave_one_document(spark):
     text = prose(5, 400)
     docs = documents(spark, [(3, text), (4, text.replace(" ", "  ")), (5, text + " more"), (6, prose(6, 400)),
@@ -123,6 +129,13 @@ def test_components_of_chains_stars_and_rings(spark):
     assert found == groups(real, {i for link in real for i in link})
 
 
+def test_components_of_long_chains_need_few_joins_at_once(spark):
+    links = [(i, i + 1) for i in range(300) if i % 100 != 99]
+    found = connected_components(spark.createDataFrame(links, "a long, b long"))
+    assert by_id(found, "component_id") == {i: i - i % 100 for i in range(300)}
+    assert found._jdf.queryExecution().optimizedPlan().toString().count("Join") == 1
+
+
 def vector_rows(hot: int) -> list[tuple]:
     """Tight clusters of made-up vectors, one of them large, with vectors that can't be compared."""
     draw = np.random.default_rng(hot)
