@@ -165,3 +165,11 @@ def test_density_does_not_depend_on_the_places_held_at_a_time(monkeypatch):
     assert np.allclose(np.stack(fn(places)["_d"]), whole, rtol=1e-12)
     each = places.loc[places.index.repeat(places["_n"])].assign(_n=1)
     assert np.allclose(np.stack(fn(each)["_d"]), whole, rtol=1e-12)
+
+
+def test_training_parts_depend_on_the_rows_alone(spark):
+    """However the rows arrive, a fit gets the same parts of bounded size."""
+    rows = spark.range(1000).select(F.col("id").alias("pitch_id"), (F.col("id") * 2.0).alias("x"), F.lit(1).alias("unused"))
+    one, many = (models.training_parts(rows.repartition(n), ["x"], part_rows=100).rdd.glom().collect() for n in (1, 7))
+    assert one == many and sum(map(len, one)) == 1000
+    assert len(one) == 11 and max(map(len, one)) < 200
