@@ -28,6 +28,9 @@ SPACE = "▁"
 NORMAL, UNKNOWN, CONTROL, USER_DEFINED, UNUSED, BYTE = 1, 2, 3, 4, 5, 6  # kinds of pieces
 UNIGRAM, BPE = 1, 2  # kinds of models
 LINE_WORDS = 1000
+# Bytes of text and new words that are encoded at a time: both tokenizers' results are held at once.
+TEXT_BYTES = 2 << 20
+NEW_WORDS = 5000
 
 
 def read_model(data: bytes) -> sentencepiece_model_pb2.ModelProto:
@@ -76,7 +79,7 @@ class Encoder:
     """Encodes texts with a rebuilt model and checks the ids and their decoding. If it isn't
     ``checked``, the sentencepiece library alone encodes, and all texts pass for decodable."""
 
-    def __init__(self, data: bytes, checked: bool = True, max_words: int = 1_000_000):
+    def __init__(self, data: bytes, checked: bool = True, max_words: int = 500_000):
         proto = read_model(data)
         self.checked = checked
         norm = proto.normalizer_spec
@@ -87,7 +90,7 @@ class Encoder:
             SPACE in p.piece.lstrip(SPACE) for p in proto.pieces)
         self.starts_word = np.array([p.piece.startswith(SPACE) for p in proto.pieces])
         self.altered: set[str] = set()  # words that decoding doesn't give back
-        self.words = WordIds(self._encode_words, max_words)
+        self.words = WordIds(self._encode_words, max_words, NEW_WORDS)
 
     def _ids(self, texts: list[str]) -> list[list[int]]:
         if not self.checked:
@@ -167,7 +170,7 @@ def encode(docs: DataFrame, model_path: str, id_col: str = "doc_id", text_col: s
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = worker_encoder(model.value, threads)
-        for batch in chain.from_iterable(map(slices, rows)):
+        for batch in chain.from_iterable(slices(r, TEXT_BYTES) for r in rows):
             ids, same = encoder.encode(batch["text"])
             yield pa.record_batch({"id": batch["id"], "token_ids": ids, "decodes": same})
 

@@ -5,9 +5,11 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import tracemalloc
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 from tokenizers import Tokenizer
@@ -15,6 +17,7 @@ from tokenizers import Tokenizer
 from pitchlab.llm import byte_bpe, jobs, token_alignment, vector_codes
 from pitchlab.llm.metric_trees import BallTree
 from pitchlab.llm.sparse_rows import SparseRows
+from pitchlab.llm.word_ids import WordIds
 from tests.llm.rows import by_id, documents, prose
 
 ODD_TEXTS = [None, "", " ", " a", "a ", "a  b", "a   b", "▁x y", "a\tb\x0bc\x1cd e don't'll DON'T", "ÉÀ ́x é ﬁ 漢字 \x00",
@@ -205,3 +208,23 @@ def test_kinds_of_links():
              for kind in ("end", "overlap", "group")}
     assert links == {"end": {(0, 1), (2, 3)}, "overlap": {(0, 0), (0, 1), (1, 2), (1, 3), (2, 3)},
                      "group": {(0, 0), (0, 1), (1, 2), (1, 3), (2, 2), (2, 3)}}
+
+
+def test_remembered_words_take_little_memory():
+    def lengths(words):
+        return np.array([len(w) for w in words], np.int32), np.ones(len(words), np.int64)
+
+    table = WordIds(lengths, max_bytes=8 << 20)
+    tracemalloc.start()
+    for start in range(0, 200_000, 20_000):
+        words = [f"{'w' * (i % 7)}{i}" for i in range(start, start + 20_000)]
+        ids, count = table.look_up(pa.array(words + words[:5]))
+        assert ids.tolist() == [len(w) for w in words + words[:5]] and set(count.tolist()) == {1}
+    del words, ids, count
+    kept = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept < 10 << 20
+    # Few but long words are forgotten too.
+    for i in range(20):
+        assert table.look_up(pa.array([str(i % 10) * (1 << 20)]))[0].tolist() == [1 << 20]
+    assert table.known.nbytes < 10 << 20
