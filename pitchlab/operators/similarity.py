@@ -21,6 +21,8 @@ MEASURES = ("RelSpeed", "InducedVertBreak", "HorzBreak", "RelHeight", "RelSide")
 # fifth of its pitches for another type is as far off as one whose measures differ by one spread.
 SHARE_WEIGHT = 5.0
 BLOCK_ROWS = 2000
+# Pitchers of a block whose distances to another block are held at a time.
+ROWS_AT_ONCE = 200
 
 
 def arsenal_vectors(rows: DataFrame) -> DataFrame:
@@ -41,6 +43,21 @@ def arsenal_vectors(rows: DataFrame) -> DataFrame:
     return parts.groupBy(*PITCHER).agg(F.concat(*of_type).alias("vector"))
 
 
+def nearest_rows(a: np.ndarray, b: np.ndarray, own: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each row of ``a``, which ``count`` rows of ``b`` are nearest, and their distances. ``own``
+    is the row of ``b`` that stands for the same pitcher (-1: none); its distance is infinite."""
+    places, distances = [], []
+    for at in range(0, len(a), ROWS_AT_ONCE):
+        part, same = a[at:at + ROWS_AT_ONCE], own[at:at + ROWS_AT_ONCE]
+        square = (part * part).sum(1)[:, None] + (b * b).sum(1) - 2 * part @ b.T
+        distance = np.round(np.sqrt(np.maximum(square, 0)), 6)
+        distance[np.flatnonzero(same >= 0), same[same >= 0]] = np.inf
+        near = np.argsort(distance, 1, kind="stable")[:, :count].copy()
+        places.append(near)
+        distances.append(np.take_along_axis(distance, near, 1))
+    return np.concatenate(places), np.concatenate(distances)
+
+
 def similar_pitchers(rows: DataFrame, count: int = 10, block_rows: int = BLOCK_ROWS) -> DataFrame:
     """The ``count`` pitchers most like each pitcher: ``rank`` from 1, ``similar_team``,
     ``similar_pitcher`` and ``distance``. Equal distances are ordered by team and name."""
@@ -56,17 +73,13 @@ def similar_pitchers(rows: DataFrame, count: int = 10, block_rows: int = BLOCK_R
         ask, member = group[group["asked"]], group[~group["asked"]]
         if not len(ask) or not len(member):
             return pd.DataFrame(columns=[*PITCHER, "similar_team", "similar_pitcher", "distance"])
-        a, b = np.stack(ask["vector"]), np.stack(member["vector"])
-        square = (a * a).sum(1)[:, None] + (b * b).sum(1) - 2 * a @ b.T
-        distance = np.round(np.sqrt(np.maximum(square, 0)), 6)
         keys = [pd.MultiIndex.from_frame(x[PITCHER].astype(object).where(x[PITCHER].notna(), None)) for x in (ask, member)]
         own = keys[1].get_indexer(keys[0])
-        distance[np.flatnonzero(own >= 0), own[own >= 0]] = np.inf
-        near = np.argsort(distance, 1, kind="stable")[:, :count]
+        near, distance = nearest_rows(np.stack(ask["vector"]), np.stack(member["vector"]), own, count)
         found = ask[PITCHER].loc[ask.index.repeat(near.shape[1])].reset_index(drop=True)
         similar = member[PITCHER].iloc[near.ravel()].reset_index(drop=True)
         found["similar_team"], found["similar_pitcher"] = similar["team"], similar["Pitcher"]
-        found["distance"] = np.take_along_axis(distance, near, 1).ravel()
+        found["distance"] = distance.ravel()
         return found[np.isfinite(found["distance"])]
 
     schema = "team string, Pitcher string, similar_team string, similar_pitcher string, distance double"

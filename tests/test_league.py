@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tracemalloc
 from collections import defaultdict
 
 import numpy as np
@@ -126,3 +127,17 @@ def test_every_pitch_type_has_a_grade(spark, data_root):
     found, wanted = jobs.pitch_quality_model(spark, table_dir), jobs.pitch_run_values(spark, table_dir)
     keys = lambda df: {(r.team, r.Pitcher, r.pitch_type): r.pitches for r in df.collect()}
     assert keys(found) == keys(wanted) and found.where("grade is null").count() == 0
+
+
+def test_comparing_blocks_of_pitchers_takes_little_memory():
+    vectors = np.random.default_rng(1).normal(size=(2000, 56))
+    tracemalloc.start()
+    near, distance = similarity.nearest_rows(vectors, vectors, np.arange(2000), 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 2000 * 2000 * 8  # less than one distance for each pair
+    for i in (0, 199, 200, 1999):
+        apart = np.linalg.norm(vectors - vectors[i], axis=1)
+        apart[i] = np.inf
+        assert near[i].tolist() == np.argsort(apart)[:3].tolist()
+        assert np.allclose(distance[i], np.sort(apart)[:3], atol=1e-6)
