@@ -37,12 +37,15 @@ def latest_versions(feed: DataFrame, key: str = "PitchUID") -> DataFrame:
 
     The choice is a maximum over a total order, so merging is associative, commutative and
     idempotent: the result is the same for any batching, order or repetition of input.
+
+    The copies are brought together before any is chosen. Choosing sorts whole rows, and most pitches
+    have one copy, so a first choice within each input file would sort all of it to drop little.
     """
     cols = [c for c in feed.columns if c != key]
     order = version_order()
     best = F.max(F.struct(*[o.alias(f"_o{n}") for n, o in enumerate(order)],
                           *[F.col(c) for c in cols])).alias("_best")
-    return feed.groupBy(key).agg(best).select(
+    return feed.repartition(key).groupBy(key).agg(best).select(
         *[F.col(f"_best.{c}").alias(c) if c != key else F.col(key) for c in feed.columns]
     )
 
