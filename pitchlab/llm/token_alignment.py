@@ -32,7 +32,9 @@ from pitchlab.llm.word_ids import slices
 
 OVERLAP, GROUP, END = "overlap", "group", "end"
 ID_BITS = 32  # a link is the first tokenizer's id times 2^32 plus the second one's
-SLICE_BYTES = 1 << 20
+# Text aligned and links scored at a time: their arrays take many times as much memory.
+SLICE_BYTES = 1 << 18
+SLICE_LINKS = 1 << 18
 WORDS = 400_000  # remembered by a worker
 
 
@@ -125,7 +127,17 @@ class Aligner:
                                               pa.array((a[left] << ID_BITS) + b[right]))}
 
 
-_aligners: dict[int, Aligner] = {}  # of this Python worker, by the tokenizers' hash
+_aligners: dict[int, Aligner] = {}  # of this Python worker, by the tokenizers' hash; at most one
+
+
+def worker_aligner(content: tuple[str, bytes]) -> Aligner:
+    """This worker's aligner, which keeps its words from task to task. Tasks call it by name: a
+    function sent to them would bring an empty ``_aligners`` of its own, and so build another."""
+    key = hash(content)
+    if key not in _aligners:
+        _aligners.clear()
+        _aligners[key] = Aligner(*content)
+    return _aligners[key]
 
 
 def align(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str = "doc_id", text_col: str = "text",
@@ -148,11 +160,9 @@ def align(docs: DataFrame, tokenizer_path: str, model_path: str, id_col: str = "
         content = docs.sparkSession.sparkContext.broadcast((tokenizer.read(), model.read()))
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key = hash(content.value)
-        if key not in _aligners:
-            _aligners[key] = Aligner(*content.value)
+        aligner = worker_aligner(content.value)
         for batch in chain.from_iterable(slices(b, SLICE_BYTES) for b in rows):
-            yield pa.record_batch({"id": batch["id"], **_aligners[key].align(batch["text"], links)})
+            yield pa.record_batch({"id": batch["id"], **aligner.align(batch["text"], links)})
 
     texts = rows_with_id(docs, id_col, text=F.coalesce(docs[text_col].cast("string"), F.lit("")))
     return texts.mapInArrow(batches, "id long, n_a long, n_b long, n_groups long, groups string, links array<long>")
@@ -177,7 +187,7 @@ def score_links(aligned: DataFrame) -> DataFrame:
 
     def batches(rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         links, counts, best = table.value
-        for batch in rows:
+        for batch in chain.from_iterable(slices(b, SLICE_LINKS, b["links"].value_lengths()) for b in rows):
             lists = batch["links"]
             ends = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())])
             place = np.searchsorted(links, lists.flatten().to_numpy())

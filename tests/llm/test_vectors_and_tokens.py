@@ -201,6 +201,19 @@ def test_token_matches_of_odd_rows(spark, tmp_path):
     assert jobs.token_matches(spark, str(tmp_path / "none")).count() == 0
 
 
+def test_workers_keep_one_aligner_between_tasks(spark):
+    docs = documents(spark, [(i, prose(i, 20)) for i in range(40)]).repartition(16)
+    for _ in range(2):
+        token_alignment.align(docs, path("byte_bpe_50k.json"), path("piece_bpe_32k.model")).write.format("noop").mode(
+            "overwrite").save()
+
+    def kept(rows):
+        for _ in rows:
+            yield pa.record_batch({"n": pa.array([len(token_alignment._aligners)])})
+
+    assert {r["n"] for r in spark.range(0, 64, 1, 64).mapInArrow(kept, "n long").collect()} - {0} == {1}
+
+
 def test_kinds_of_links():
     """Tokens of 2, 3 and 1 bytes against tokens of 1, 1, 2, 2 bytes."""
     sizes = np.array([2, 3, 1]), np.array([1, 1, 2, 2])
