@@ -85,6 +85,6 @@ def drop_exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str
     """``docs`` with one row of each group of equal texts: the one with the largest id.
     Rows that repeat an id are judged by their own texts. Rows without an id stay."""
     groups = duplicate_groups(docs, id_col, text_col).where("group_size > 1")
-    digest = F.sha2(F.coalesce(docs[text_col].cast("string"), F.lit("")), 256)
+    digest = F.unhex(F.sha2(F.coalesce(docs[text_col].cast("string"), F.lit("")), 256))
     return chosen_rows(docs, id_col, digest, groups.select(
-        "id", F.col("sha256").alias("key"), (F.col("id") == F.col("keep_id")).alias("kept")))
+        "id", F.unhex("sha256").alias("key"), (F.col("id") == F.col("keep_id")).alias("kept")))

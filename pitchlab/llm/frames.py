@@ -35,9 +35,13 @@ def rows_with_id(df: DataFrame, id_col: str, **columns: str | Column) -> DataFra
 
 
 def without_rows(df: DataFrame, id_col: str, key: Column, dropped: DataFrame) -> DataFrame:
-    """``df`` without the rows whose id and ``key`` are together in ``dropped`` (id, key)."""
+    """``df`` without the rows whose id and ``key`` are together in ``dropped`` (id, key).
+
+    These are stored first, so that Spark knows how few they are: it then sends them to every task,
+    where from the size of what they were filtered from it would shuffle all of ``df``.
+    """
     names = unused(df, "dropped_id"), unused(df, "dropped_key")
-    gone = dropped.toDF(*names)
+    gone = stored(dropped.toDF(*names), "dropped-rows")
     return df.join(gone, (df[id_col] == gone[names[0]]) & (key == gone[names[1]]), "left_anti")
 
 

@@ -12,6 +12,7 @@ import xxhash
 
 from pitchlab.llm import embedding_dedup, exact_dedup, jobs, simhash, small_world
 from pitchlab.llm.components import connected_components
+from pitchlab.llm.frames import stored, without_rows
 from pitchlab.llm.reference_sql import EXACT_GROUPS
 from tests.compare import assert_same_rows
 from tests.llm.rows import by_id, documents, groups, prose, query
@@ -36,6 +37,19 @@ def test_exact_duplicates_of_odd_rows(spark):
     assert exact_dedup.duplicate_groups(docs.limit(0)).count() == 0
 
 
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    docs = stored(documents(spark, [(i, prose(i, 30)) for i in range(2000)]), "documents")
+    judged = stored(docs.select("doc_id", "text", (docs["doc_id"] % 500 == 0).alias("dropped")), "judged")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "20kb")
+    try:
+        left = without_rows(docs, "doc_id", docs["text"], judged.where("dropped").select("doc_id", "text"))
+        plan = left._jdf.queryExecution().executedPlan().toString()
+        assert {r[0] for r in left.select("doc_id").collect()} == {i for i in range(2000) if i % 500}
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+
+
 def test_only_texts_with_a_shared_opening_are_grouped(spark):
     """A text that is alone in its length or opening never reaches the grouping by digest."""
     texts = ["a" * 300 + x for x in ("b", "c", "c")] + ["other", "alone in length"]
