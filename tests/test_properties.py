@@ -151,6 +151,21 @@ def test_shape_clusters_are_settled(spark):
     assert (((scaled[:, None] - means) ** 2).sum(2).argmin(1) == labels).all()
 
 
+def test_shape_clusters_within_a_task_equal_those_over_many(spark):
+    """Pitchers with few pitches are clustered in one task each, others over many."""
+    import numpy as np
+
+    draw = np.random.default_rng(5)
+    rows = spark.createDataFrame(
+        [(i, "t", None if i % 3 == 0 else f"p{i % 3}", "Right", *map(float, np.round(draw.normal(80, 5, 3), 1)))
+         for i in range(60) if i % 3 < 2 or i < 30],
+        "pitch_id long, team string, Pitcher string, PitcherThrows string, RelSpeed double, "
+        "InducedVertBreak double, HorzBreak double")
+    found = [sorted(map(tuple, models.pitch_shape_clusters(rows, task_pitches=n).collect()), key=lambda r: r[0])
+             for n in (15, 1000)]
+    assert found[0] == found[1] and len(found[0]) == rows.count()
+
+
 def test_density_does_not_depend_on_the_places_held_at_a_time(monkeypatch):
     import numpy as np
     import pandas as pd
