@@ -8,6 +8,8 @@ the same code serves one pitcher (filter first) and the whole league (group by p
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,6 +20,7 @@ from pitchlab.session import work_dir
 from pitchlab.sources import tables
 
 PITCHER = ["team", "Pitcher"]
+VIEWS_AT_ONCE = 4
 
 
 def report_views(rows: DataFrame, teams: DataFrame, by: list[str] = PITCHER,
@@ -39,10 +42,11 @@ def report_views(rows: DataFrame, teams: DataFrame, by: list[str] = PITCHER,
     }
 
 
-def pick_lists(feed: DataFrame, teams: DataFrame) -> dict[str, DataFrame]:
+def pick_lists(feed: DataFrame, teams: DataFrame, prepared: DataFrame | None = None) -> dict[str, DataFrame]:
+    """The dashboard's choices; ``prepared`` are the feed's prepared pitches, if they are stored."""
     from pitchlab.operators.prepare import with_team
 
-    prepared = prepare_pitches(feed, teams)
+    prepared = prepare_pitches(feed, teams) if prepared is None else prepared
     named = with_team(feed.select("pitch_id", "PitcherTeam"), team_lookup(teams))
     return {
         "list_teams": selection.list_teams(named),
@@ -89,22 +93,21 @@ def dashboard_refresh(spark: SparkSession, table_dir: str, out_dir: str,
                       grid: int = 100) -> dict[str, str]:
     """Rebuilds every pitcher's views for the whole league and writes each as Parquet.
 
-    Report rows are written once and every view reads them back:
+    Prepared pitches are written once and every view and pick-list reads them back:
     the prepared table cuts the lineage, is scanned with pruning by each view, and lets a
-    failed view be rerun without repeating the cleaning. ``out_dir`` should be a new folder:
+    failed view be rerun without repeating the cleaning. Several views are written at a time, so
+    that the last tasks of one don't leave the cluster idle. ``out_dir`` should be a new folder:
     nothing already there is replaced. Returns view name to path.
     """
     feed, teams = tables.pitch_feed(spark, table_dir), tables.teams(spark, table_dir)
-    staged = f"{out_dir}/report_rows"
-    prepared = prepare_pitches(feed, teams).filter(F.col("game_date").isNotNull())
-    prepared.write.mode("errorifexists").parquet(staged)
-    rows = spark.read.parquet(staged)
-    paths = {}
-    views = {**report_views(rows, teams, grid=grid), **pick_lists(feed, teams)}
-    for name, df in views.items():
-        path = f"{out_dir}/{name}"
-        df.write.mode("errorifexists").parquet(path)
-        paths[name] = path
+    staged = f"{out_dir}/prepared_pitches"
+    prepare_pitches(feed, teams).write.mode("errorifexists").parquet(staged)
+    prepared = spark.read.parquet(staged)
+    rows = prepared.filter(F.col("game_date").isNotNull())
+    views = {**report_views(rows, teams, grid=grid), **pick_lists(feed, teams, prepared)}
+    paths = {name: f"{out_dir}/{name}" for name in views}
+    with ThreadPoolExecutor(VIEWS_AT_ONCE) as pool:
+        list(pool.map(lambda name: views[name].write.mode("errorifexists").parquet(paths[name]), views))
     return paths
 
 
