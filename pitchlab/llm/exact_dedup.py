@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from pitchlab.llm.bitmaps import bitmap, is_marked, slot_of
 from pitchlab.llm.frames import chosen_rows, rows_with_id, stored
 
 PREFIX_CHARS = 256
@@ -19,26 +20,16 @@ PREFIX_CHARS = 256
 BITMAP_BITS = 24
 
 
-def _slot(key: Column, bits: int) -> Column:
-    return F.pmod(F.xxhash64(key), F.lit(1 << bits))
-
-
 def _shared(keys: DataFrame, bits: int) -> DataFrame:
-    """Marks which slots hold the ``key`` of more than one row: (part, marks), where each part is
-    a bitmap of 4,096 bytes. There are at most 2^bits / 32,768 parts."""
-    slots = keys.select(_slot(F.col("key"), bits).alias("slot")).groupBy("slot").count()
-    return slots.where("count > 1").groupBy(F.bitmap_bucket_number("slot").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("slot")).alias("marks"))
+    """The bitmap that marks which slots hold the ``key`` of more than one row."""
+    return bitmap(keys.select(slot_of(F.col("key"), bits).alias("slot")).groupBy("slot").count().where("count > 1"))
 
 
 def _with_shared(rows: DataFrame, key: Column, marks: DataFrame, bits: int) -> DataFrame:
     """Adds ``shared``: false if no other row has this key, as far as the marks can tell."""
-    slot = _slot(key, bits)
-    at = F.bitmap_bit_position(slot)
-    byte = F.conv(F.hex(F.substring(F.col("marks"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10)
-    marked = F.getbit(byte.cast("int"), (at % 8).cast("int")) == 1
+    slot = slot_of(key, bits)
     return rows.join(F.broadcast(marks), F.bitmap_bucket_number(slot) == F.col("part"), "left").select(
-        *rows.columns, F.coalesce(marked, F.lit(False)).alias("shared"))
+        *rows.columns, F.coalesce(is_marked(slot, F.col("marks")), F.lit(False)).alias("shared"))
 
 
 def text_digests(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",

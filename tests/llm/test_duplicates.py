@@ -9,10 +9,11 @@ import re
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from pitchlab.llm import embedding_dedup, exact_dedup, jobs, simhash, small_world
 from pitchlab.llm.components import connected_components
-from pitchlab.llm.frames import stored, without_rows
+from pitchlab.llm.frames import chosen_rows, stored, without_rows
 from pitchlab.llm.reference_sql import EXACT_GROUPS
 from tests.compare import assert_same_rows
 from tests.llm.rows import by_id, documents, groups, prose, query
@@ -50,6 +51,22 @@ def test_texts_are_not_shuffled_to_drop_a_few(spark):
     assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
 
 
+def test_only_texts_that_may_go_are_shuffled_to_drop_many(spark, capsys):
+    docs = stored(documents(spark, [(i, prose(i, 30)) for i in range(3000)] + [(None, "no id")]), "documents")
+    judged = docs.where("doc_id is not null").select(
+        F.col("doc_id").alias("id"), F.col("text").alias("key"), (F.col("doc_id") % 10 > 0).alias("kept"))
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "1kb")
+    try:
+        left = chosen_rows(docs, "doc_id", docs["text"], stored(judged, "judged"))
+        assert sorted(r[0] or 0 for r in left.collect()) == [0] + [i for i in range(3000) if i % 10]
+        left.explain("formatted")
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    plan = capsys.readouterr().out
+    moved = [float(n) for n in re.findall(r"ShuffleQueryStage.*rowCount=([\d.E+]+)", plan)]
+    assert "SortMergeJoin" in plan and 300 <= max(moved) < 1000
+
+
 def test_only_texts_with_a_shared_opening_are_grouped(spark):
     """A text that is alone in its length or opening never reaches the grouping by digest."""
     texts = ["a" * 300 + x for x in ("b", "c", "c")] + ["other", "alone in length"]
